@@ -62,7 +62,8 @@ grid AS (
 
 LATEST_ANSWERS = f"""
 WITH {LATEST_CTES}
-SELECT cbsa_code, date, request_id, status, body, error, fetched_at, n_answers::BIGINT AS n_answers
+SELECT cbsa_code, date, request_id, status, body, error, timezone('UTC', fetched_at) AS fetched_at,
+       n_answers::BIGINT AS n_answers
 FROM latest_all
 """
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import analysis as an
 from ..operators import answers as ans
+from ..operators import clustering as cl
 from ..operators import consolidate as con
 from ..operators import refresh as ref
 from ..schema import OBSERVATION_COLUMNS
@@ -181,3 +183,124 @@ def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each area and day the refresh replaced or added."""
     p = Pipeline(spark, folder)
     return ref.refresh_changes(p.live, p.spliced)
+
+
+# Analysis --------------------------------------------------------------------
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per column of the final table, only columns that have some."""
+    return an.null_profile(Pipeline(spark, folder).final)
+
+
+def aqi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of the daily index."""
+    return an.aqi_summary(Pipeline(spark, folder).final)
+
+
+def summary_display(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary statistics as the report prints them."""
+    return an.summary_display(aqi_summary(spark, folder))
+
+
+def aqi_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 99.9th percentile of the daily index."""
+    return an.aqi_quantiles(Pipeline(spark, folder).final)
+
+
+def aqi_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 99.9th percentile within the configured rank error."""
+    p = Pipeline(spark, folder)
+    return an.aqi_quantiles_approx(p.final, rank_error=p.settings.quantile_rank_error)
+
+
+def calendar_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Year, month, decade and decade label of each final reading."""
+    return an.calendar_columns(Pipeline(spark, folder).final)
+
+
+def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily index per calendar year."""
+    return an.yearly_trend(Pipeline(spark, folder).final)
+
+
+def seasonal_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily index per calendar month over all years."""
+    return an.seasonal_pattern(Pipeline(spark, folder).final)
+
+
+def aqi_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts in 100 equal bins from 0 to 300 with category marks."""
+    p = Pipeline(spark, folder)
+    return an.aqi_histogram(p.final, p.settings.charts)
+
+
+def decade_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles and whiskers of the daily index per decade."""
+    p = Pipeline(spark, folder)
+    return an.decade_box_stats(an.decade_value_counts(p.final), p.settings.charts.whisker_reach)
+
+
+def decade_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings beyond their decade's whiskers."""
+    p = Pipeline(spark, folder)
+    box = an.decade_box_stats(an.decade_value_counts(p.final), p.settings.charts.whisker_reach)
+    return an.decade_outliers(p.final, box)
+
+
+def decade_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact counts and sketched quartiles per decade."""
+    p = Pipeline(spark, folder)
+    return an.decade_quartiles_approx(p.final, p.settings.quantile_rank_error)
+
+
+def population_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point of the population against index chart."""
+    return an.population_points(Pipeline(spark, folder).final)
+
+
+def population_scatter(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded fixed-size sample of the chart points."""
+    p = Pipeline(spark, folder)
+    return an.population_scatter(p.final, p.settings.charts)
+
+
+# Cities ----------------------------------------------------------------------
+
+def city_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pollution and size profile per city name."""
+    return cl.city_profiles(Pipeline(spark, folder).final)
+
+
+def city_profiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """City profiles keeping namesakes of different states apart."""
+    return cl.city_profiles(Pipeline(spark, folder).final, keys=("city_ascii", "state_id"))
+
+
+def area_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pollution and size profile per area code."""
+    return cl.area_profiles(Pipeline(spark, folder).final)
+
+
+def scaled_city_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardised clustering features per city."""
+    return Pipeline(spark, folder).city_features
+
+
+def cluster_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether there are enough cities to cluster."""
+    p = Pipeline(spark, folder)
+    gate = cl.enough_cities(p.city_profiles, p.settings.clustering.k)
+    if not gate.first()["clustered"]:
+        cl.log.warning("fewer than %d cities; clustering is skipped", p.settings.clustering.k)
+    return gate
+
+
+def city_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's profile and its k-means cluster."""
+    return Pipeline(spark, folder).city_clusters
+
+
+def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and centre of each city cluster."""
+    p = Pipeline(spark, folder)
+    return cl.cluster_summary(p.city_clusters, p.city_features)

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import answers as ans
+from ..operators import clustering as cl
 from ..operators import consolidate as con
 from ..operators import refresh as ref
 from ..operators.common import bounded_broadcast
@@ -91,3 +92,19 @@ class Pipeline:
     @cached_property
     def grid(self) -> DataFrame:
         return ans.request_grid(self.areas, self.settings.live)
+
+    # Cities -----------------------------------------------------------------
+    @cached_property
+    def city_profiles(self) -> DataFrame:
+        return cl.city_profiles(self.final)
+
+    @cached_property
+    def city_features(self) -> DataFrame:
+        """Scaled features, checkpointed: k-means reads them many times."""
+        from ..session import checkpoint_dir
+        checkpoint_dir(self.spark)
+        return cl.scaled_features(self.city_profiles).checkpoint(eager=True)
+
+    @cached_property
+    def city_clusters(self) -> DataFrame:
+        return cl.city_clusters(self.city_profiles, self.city_features, self.settings.clustering)
