@@ -35,9 +35,18 @@ def known_area_codes(areas: DataFrame) -> DataFrame:
 
 def considered_answers(responses: DataFrame, areas: DataFrame, window: LiveWindow = DEFAULT.live) -> DataFrame:
     """Answers for known areas and days of the live window; other answers are ignored."""
-    in_window = responses.where(
+    return in_window(responses, areas, window)
+
+
+def in_window(answers: DataFrame, areas: DataFrame, window: LiveWindow = DEFAULT.live) -> DataFrame:
+    """Rows of known areas and days of the live window.
+
+    The test is on the key alone, so it can run before or after picking the
+    latest answer per key with the same result.
+    """
+    dated = answers.where(
         (F.col("date") >= F.lit(window.start).cast("date")) & (F.col("date") <= F.lit(window.end).cast("date")))
-    return in_window.join(known_area_codes(bounded_broadcast(areas)), "cbsa_code", "left_semi")
+    return dated.join(known_area_codes(bounded_broadcast(areas)), "cbsa_code", "left_semi")
 
 
 def judge(answers: DataFrame) -> DataFrame:
@@ -113,7 +122,11 @@ def live_observations(judged: DataFrame, areas: DataFrame) -> DataFrame:
 
 def response_outcomes(considered: DataFrame) -> DataFrame:
     """Totals of the considered answers by outcome; all five outcomes always appear."""
-    judged = judge(latest_answers(considered))
+    return judged_outcomes(judge(latest_answers(considered)))
+
+
+def judged_outcomes(judged: DataFrame) -> DataFrame:
+    """Five outcome totals from judged counting answers carrying ``n_answers``."""
     per_outcome = judged.groupBy("outcome").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("n_answers") - 1).alias("superseded"))
     return outcome_totals(per_outcome)

@@ -17,6 +17,7 @@ from ..operators import consolidate as con
 from ..operators import refresh as ref
 from ..schema import OBSERVATION_COLUMNS
 from ..sources import tables
+from ..streaming import answers as st
 from .pipeline import Pipeline
 
 
@@ -304,3 +305,48 @@ def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size and centre of each city cluster."""
     p = Pipeline(spark, folder)
     return cl.cluster_summary(p.city_clusters, p.city_features)
+
+
+# Streaming -------------------------------------------------------------------
+
+def _streamed_latest(spark: SparkSession, folder: str) -> DataFrame:
+    source = tables.stream_source(folder, tables.RESPONSES)
+    return st.read_latest(spark, st.run_latest_answers(spark, source))
+
+
+def streaming_latest_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The counting answer per area and day, kept by a stream over the stored answers."""
+    return _streamed_latest(spark, folder)
+
+
+def streaming_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected answer, quarantined by a stream."""
+    source = tables.stream_source(folder, tables.RESPONSES)
+    return st.read_rejects(spark, st.run_rejects(spark, source))
+
+
+def _streamed_final_rows(spark: SparkSession, folder: str) -> DataFrame:
+    p = Pipeline(spark, folder)
+    latest = ans.in_window(_streamed_latest(spark, folder), p.areas, p.settings.live)
+    live = ans.live_observations(ans.judge(latest), p.areas)
+    return ref.upsert(p.spliced, live)
+
+
+def streaming_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The final rows (without row ids) from the base and the streamed latest answers."""
+    return _streamed_final_rows(spark, folder).select(*OBSERVATION_COLUMNS)
+
+
+def streaming_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, latest date and live rows of the streamed refresh."""
+    rows = _streamed_final_rows(spark, folder)
+    return rows.agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max("date").alias("max_date"),
+        F.count_if(F.col("__live")).alias("n_live"))
+
+
+def streaming_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome totals of the streamed latest answers of known areas in the window."""
+    p = Pipeline(spark, folder)
+    latest = ans.in_window(_streamed_latest(spark, folder), p.areas, p.settings.live)
+    return ans.judged_outcomes(ans.judge(latest))

@@ -29,6 +29,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_source(folder: str, name: str) -> str:
+    """A path a file stream can watch for one table of ``folder``.
+
+    A stream source must name a folder or a pattern; a pattern matching the
+    table's own path works whether the table is one file or a folder of parts.
+    """
+    path = table_path(folder, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def _read(spark: SparkSession, path: str, declared) -> DataFrame:
     df = spark.read.schema(declared).parquet(path)
     return df.select(*declared.fieldNames())
