@@ -7,6 +7,9 @@ of its result; only size checks of small sides run eagerly.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,10 @@ from ..operators import clustering as cl
 from ..operators import consolidate as con
 from ..operators import refresh as ref
 from ..schema import OBSERVATION_COLUMNS
+from ..session import checkpoint_dir
 from ..sources import tables
 from ..streaming import answers as st
+from . import reports
 from .pipeline import Pipeline
 
 
@@ -350,3 +355,30 @@ def streaming_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline(spark, folder)
     latest = ans.in_window(_streamed_latest(spark, folder), p.areas, p.settings.live)
     return ans.judged_outcomes(ans.judge(latest))
+
+
+# Outputs written to the shared folder ----------------------------------------
+
+def _output_folder(spark: SparkSession, folder: str, name: str) -> str:
+    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_dir(spark), "outputs", f"{name}-{tag}")
+
+
+def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The final table exported as a headed CSV snapshot and read back."""
+    return reports.snapshot_roundtrip(spark, folder, _output_folder(spark, folder, "snapshot"))
+
+
+def chart_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the chart tables; returns their manifest."""
+    return reports.chart_tables(spark, folder, _output_folder(spark, folder, "charts"))
+
+
+def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every analysis output; returns their manifest."""
+    return reports.analysis_report(spark, folder, _output_folder(spark, folder, "analysis"))
+
+
+def full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, refresh and analyse once; returns the manifest of written outputs."""
+    return reports.full_run(spark, folder, _output_folder(spark, folder, "run"))
