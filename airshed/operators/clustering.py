@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from ..settings import DEFAULT, Clustering
+from .refresh import key_order
 
 log = logging.getLogger(__name__)
 
@@ -32,33 +33,40 @@ Z_FEATURES = tuple(f"z_{c}" for c in FEATURES)
 _MAX_LLOYD_STEPS = 100
 
 
-def _first_non_null(c: str, order: str = "row_id") -> Column:
+def _first_non_null(c: str, order: Column) -> Column:
     """The value of ``c`` on the row of least ``order`` among rows where it is not null."""
-    return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
+    return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order))
 
 
-def _profile_aggs() -> list[Column]:
+def _profile_aggs(order: Column) -> list[Column]:
     return [
         F.avg("aqi").alias("avg_aqi"),
         F.max("aqi").alias("max_aqi"),
-        *[_first_non_null(c).alias(c) for c in FIRST_VALUES],
+        *[_first_non_null(c, order).alias(c) for c in FIRST_VALUES],
     ]
 
 
-def city_profiles(final: DataFrame, keys: Sequence[str] = ("city_ascii",)) -> DataFrame:
-    """Per city (by ``keys``, all non-null): mean and max index, first non-null size and place."""
+def city_profiles(final: DataFrame, keys: Sequence[str] = ("city_ascii",), order: Column | None = None) -> DataFrame:
+    """Per city (by ``keys``, all non-null): mean and max index, first non-null size and place.
+
+    "First" follows ``order``, by default the final row order (area, then
+    date), so the table need not be numbered first.
+    """
+    order = key_order() if order is None else order
     held = final
     for k in keys:
         held = held.where(F.col(k).isNotNull())
     names = ["city" if k == "city_ascii" else k for k in keys]
-    grouped = held.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)]).agg(*_profile_aggs())
+    grouped = held.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)]).agg(*_profile_aggs(order))
     return grouped.select(*names, "avg_aqi", "max_aqi", *FIRST_VALUES)
 
 
-def area_profiles(final: DataFrame) -> DataFrame:
+def area_profiles(final: DataFrame, order: Column | None = None) -> DataFrame:
     """Per area code: its first non-null city and the same profile values as a city."""
+    order = key_order() if order is None else order
     held = final.where(F.col("cbsa_code").isNotNull())
-    return held.groupBy("cbsa_code").agg(_first_non_null("city_ascii").alias("city"), *_profile_aggs()).select(
+    return held.groupBy("cbsa_code").agg(
+        _first_non_null("city_ascii", order).alias("city"), *_profile_aggs(order)).select(
         "cbsa_code", "city", "avg_aqi", "max_aqi", *FIRST_VALUES)
 
 
@@ -120,7 +128,7 @@ def kmeans_clusters(features: DataFrame, settings: Clustering = DEFAULT.clusteri
     vec = VectorAssembler(inputCols=list(Z_FEATURES), outputCol="features").transform(features)
     # A fixed partitioning and a cut lineage make every run see the same input.
     vec = vec.repartition(1 if features.sparkSession.sparkContext.master.startswith("local") else 8, key) \
-        .sortWithinPartitions(key).checkpoint(eager=True)
+        .sortWithinPartitions(key).checkpoint(eager=True).cache()
     best = None
     for i in range(settings.restarts):
         km = KMeans(k=settings.k, seed=settings.seed + i, maxIter=settings.max_iter, tol=settings.tol,
@@ -142,6 +150,7 @@ def kmeans_clusters(features: DataFrame, settings: Clustering = DEFAULT.clusteri
         assigned = step.drop("__old")
         if changed == 0:
             break
+    vec.unpersist()
     means = _means(assigned)
     order = sorted(means, key=lambda m: m[1])
     mapping = {cid: rank for rank, (cid, _) in enumerate(order)}

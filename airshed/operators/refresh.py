@@ -7,7 +7,7 @@ no live row keep their last-loaded base row.  The result has one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import OBSERVATION_COLUMNS
@@ -38,6 +38,16 @@ def upsert(spliced: DataFrame, live: DataFrame) -> DataFrame:
     return keep_last(both, list(_KEYS), F.col("__ord"), [*_VALUES, "__live"])
 
 
+def key_order() -> Column:
+    """A sort key equal to the final row order: cbsa_code, then date, ascending, nulls last.
+
+    The final table has one row per key, so this orders its rows exactly as
+    ``row_id`` does, without numbering them.
+    """
+    return F.struct(
+        F.col("cbsa_code").isNull(), F.col("cbsa_code"), F.col("date").isNull(), F.col("date"))
+
+
 def number_by_key(rows: DataFrame) -> DataFrame:
     """row_id 0 to n-1 by cbsa_code, then date, ascending, nulls last.
 

@@ -195,12 +195,13 @@ def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls per column of the final table, only columns that have some."""
-    return an.null_profile(Pipeline(spark, folder).final)
+    # row_id is given to every row, so it never has nulls: count over the unnumbered rows.
+    return an.null_profile(Pipeline(spark, folder).final_rows, OBSERVATION_COLUMNS)
 
 
 def aqi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, std, min, quartiles and max of the daily index."""
-    return an.aqi_summary(Pipeline(spark, folder).final)
+    return an.aqi_summary(Pipeline(spark, folder).final_rows)
 
 
 def summary_display(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,13 +211,13 @@ def summary_display(spark: SparkSession, folder: str) -> DataFrame:
 
 def aqi_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median and 99.9th percentile of the daily index."""
-    return an.aqi_quantiles(Pipeline(spark, folder).final)
+    return an.aqi_quantiles(Pipeline(spark, folder).final_rows)
 
 
 def aqi_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Median and 99.9th percentile within the configured rank error."""
     p = Pipeline(spark, folder)
-    return an.aqi_quantiles_approx(p.final, rank_error=p.settings.quantile_rank_error)
+    return an.aqi_quantiles_approx(p.final_rows, rank_error=p.settings.quantile_rank_error)
 
 
 def calendar_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,37 +227,37 @@ def calendar_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily index per calendar year."""
-    return an.yearly_trend(Pipeline(spark, folder).final)
+    return an.yearly_trend(Pipeline(spark, folder).final_rows)
 
 
 def seasonal_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily index per calendar month over all years."""
-    return an.seasonal_pattern(Pipeline(spark, folder).final)
+    return an.seasonal_pattern(Pipeline(spark, folder).final_rows)
 
 
 def aqi_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Counts in 100 equal bins from 0 to 300 with category marks."""
     p = Pipeline(spark, folder)
-    return an.aqi_histogram(p.final, p.settings.charts)
+    return an.aqi_histogram(p.final_rows, p.settings.charts)
 
 
 def decade_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles and whiskers of the daily index per decade."""
     p = Pipeline(spark, folder)
-    return an.decade_box_stats(an.decade_value_counts(p.final), p.settings.charts.whisker_reach)
+    return an.decade_box_stats(an.decade_value_counts(p.final_rows), p.settings.charts.whisker_reach)
 
 
 def decade_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Readings beyond their decade's whiskers."""
     p = Pipeline(spark, folder)
-    box = an.decade_box_stats(an.decade_value_counts(p.final), p.settings.charts.whisker_reach)
+    box = an.decade_box_stats(an.decade_value_counts(p.final_rows), p.settings.charts.whisker_reach)
     return an.decade_outliers(p.final, box)
 
 
 def decade_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Exact counts and sketched quartiles per decade."""
     p = Pipeline(spark, folder)
-    return an.decade_quartiles_approx(p.final, p.settings.quantile_rank_error)
+    return an.decade_quartiles_approx(p.final_rows, p.settings.quantile_rank_error)
 
 
 def population_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,17 +275,17 @@ def population_scatter(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Pollution and size profile per city name."""
-    return cl.city_profiles(Pipeline(spark, folder).final)
+    return Pipeline(spark, folder).city_profiles
 
 
 def city_profiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """City profiles keeping namesakes of different states apart."""
-    return cl.city_profiles(Pipeline(spark, folder).final, keys=("city_ascii", "state_id"))
+    return cl.city_profiles(Pipeline(spark, folder).final_rows, keys=("city_ascii", "state_id"))
 
 
 def area_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Pollution and size profile per area code."""
-    return cl.area_profiles(Pipeline(spark, folder).final)
+    return cl.area_profiles(Pipeline(spark, folder).final_rows)
 
 
 def scaled_city_features(spark: SparkSession, folder: str) -> DataFrame:

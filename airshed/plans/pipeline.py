@@ -18,6 +18,7 @@ from ..operators import clustering as cl
 from ..operators import consolidate as con
 from ..operators import refresh as ref
 from ..operators.common import bounded_broadcast
+from ..session import checkpoint_dir
 from ..settings import DEFAULT, Settings
 from ..sources import tables
 
@@ -96,13 +97,13 @@ class Pipeline:
     # Cities -----------------------------------------------------------------
     @cached_property
     def city_profiles(self) -> DataFrame:
-        return cl.city_profiles(self.final)
+        """One row per city, stored once: scaling, gating and clustering all read it."""
+        checkpoint_dir(self.spark)
+        return cl.city_profiles(self.final_rows).checkpoint(eager=True)
 
     @cached_property
     def city_features(self) -> DataFrame:
         """Scaled features, checkpointed: k-means reads them many times."""
-        from ..session import checkpoint_dir
-        checkpoint_dir(self.spark)
         return cl.scaled_features(self.city_profiles).checkpoint(eager=True)
 
     @cached_property
