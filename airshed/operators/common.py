@@ -75,9 +75,11 @@ def number_rows(
 def keep_last(df: DataFrame, keys: Sequence[str], order: Column, columns: Sequence[str]) -> DataFrame:
     """One row per key (null counting as a value): the row whose ``order`` is greatest.
 
-    An aggregation, so repeated keys are collapsed on the map side before the
-    shuffle; a key held by a third of the rows still ships one row per map task.
+    ``row_number() == 1`` over the key plans as a window group limit, which
+    also runs before the shuffle: each map task keeps one row per key, so a
+    key held by a third of the rows still ships one row per map task.
+    ``order`` must be unique within a key.
     """
-    payload = F.struct(*[F.col(c) for c in columns])
-    picked = df.groupBy(*keys).agg(F.max_by(payload, order).alias("__row"))
-    return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in columns])
+    latest_first = Window.partitionBy(*keys).orderBy(order.desc())
+    ranked = df.select(*keys, *columns, F.row_number().over(latest_first).alias("__rank"))
+    return ranked.where(F.col("__rank") == 1).select(*keys, *columns)

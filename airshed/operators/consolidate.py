@@ -47,11 +47,14 @@ def area_dimension(history_kept: DataFrame) -> DataFrame:
     """One row per area code (null codes form one group) from its first history row.
 
     All eight attributes come from the row with the least line_no, nulls
-    included, so they always describe one and the same row.
+    included, so they always describe one and the same row.  The first line
+    per area is a hash aggregation with one row per area; those lines (line_no
+    is unique) then select their rows in a broadcast semi-join, so the history
+    is never sorted.
     """
-    first = history_kept.groupBy("cbsa_code").agg(
-        F.min_by(F.struct(*AREA_ATTRIBUTES), F.col("line_no")).alias("__first"))
-    return first.select("cbsa_code", *[F.col(f"__first.{c}").alias(c) for c in AREA_ATTRIBUTES])
+    firsts = history_kept.groupBy("cbsa_code").agg(F.min("line_no").alias("line_no")).select("line_no")
+    rows = history_kept.join(bounded_broadcast(firsts), "line_no", "left_semi")
+    return rows.select("cbsa_code", *AREA_ATTRIBUTES)
 
 
 def attach_location(rows: DataFrame, areas: DataFrame, how: str = "left") -> DataFrame:
