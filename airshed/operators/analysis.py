@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar as cal
 from ..functions import display as disp
 from ..schema import OBSERVATION_COLUMNS
+from ..session import checkpoint_dir
 from ..settings import DEFAULT, Charts
 from .common import bounded_broadcast
 
@@ -157,6 +158,7 @@ def decade_box_stats(value_counts: DataFrame, whis: float = DEFAULT.charts.whisk
     iqr = F.col("q3") - F.col("q1")
     fences = qs.select("*", (F.col("q1") - whis * iqr).alias("__lo"), (F.col("q3") + whis * iqr).alias("__hi"))
     x = F.col("aqi")
+    # One fence row per decade: a date's year lies in 1..9999, so at most 1000 rows.
     reach = value_counts.join(F.broadcast(fences.select("decade_label", "__lo", "__hi")), "decade_label").groupBy(
         "decade_label").agg(
         F.min(F.when(x >= F.col("__lo"), x)).alias("__wlo"),
@@ -242,8 +244,15 @@ def seeded_sample(rows: DataFrame, n: int, seed: int, key: str = "row_id") -> Da
 
 
 def population_scatter(final: DataFrame, charts: Charts = DEFAULT.charts) -> DataFrame:
-    """A seeded sample of ``min(sample_size, eligible)`` chart points."""
-    sample = seeded_sample(_points(final), charts.sample_size, charts.sample_seed)
+    """A seeded sample of ``min(sample_size, eligible)`` chart points.
+
+    The sample reads the eligible points several times (count, candidates,
+    pick), so their four columns are stored once in the checkpoint folder
+    and the table they come from is computed only once.
+    """
+    checkpoint_dir(final.sparkSession)
+    points = _points(final).select("row_id", "population", "aqi", "date").checkpoint(eager=True)
+    sample = seeded_sample(points, charts.sample_size, charts.sample_seed)
     return _point_columns(sample)
 
 
