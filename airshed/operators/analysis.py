@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar as cal
@@ -264,3 +264,47 @@ def summary_display(summary: DataFrame) -> DataFrame:
         disp.fixed(F.col("std"), 2).alias("std"),
         *[disp.fixed(F.col(c).cast("double"), 0).alias(c) for c in ("min", "q1", "median", "q3", "max")],
     )
+
+
+# Category bands of the daily index, in order: (lowest value, category name).
+# These are the published US AQI bands; values above 300 are Hazardous.
+AQI_BANDS = (
+    (0, "Good"),
+    (51, "Moderate"),
+    (101, "Unhealthy for Sensitive Groups"),
+    (151, "Unhealthy"),
+    (201, "Very Unhealthy"),
+    (301, "Hazardous"),
+)
+
+
+def expected_category(aqi: Column) -> Column:
+    """The category band of a whole-number index; null for a null or negative value."""
+    out = F.lit(None).cast("string")
+    for lowest, name in AQI_BANDS:
+        out = F.when(aqi >= lowest, F.lit(name)).otherwise(out)
+    return out
+
+
+def category_consistency(final: DataFrame) -> DataFrame:
+    """Readings whose delivered category is not their index's band.
+
+    Labels are compared without case and surrounding spaces, so "good " agrees
+    with Good; a missing label or index is not judged.
+    """
+    expected = expected_category(F.col("aqi"))
+    judged = final.where(F.col("aqi").isNotNull() & F.col("category").isNotNull()).select(
+        "row_id", "cbsa_code", "date", "aqi", "category", expected.alias("expected_category"))
+    return judged.where(
+        F.col("expected_category").isNull()
+        | (F.lower(F.trim(F.col("category"))) != F.lower(F.col("expected_category"))))
+
+
+def area_decade_trend(final: DataFrame) -> DataFrame:
+    """Mean index per area and decade, every row weighted alike, with row and index counts."""
+    rows = final.where(F.col("cbsa_code").isNotNull() & F.col("date").isNotNull())
+    return rows.groupBy("cbsa_code", cal.decade_label(F.col("date")).alias("decade_label")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.count("aqi").cast("long").alias("n_aqi"),
+        F.avg("aqi").alias("avg_aqi"),
+    )

@@ -162,3 +162,23 @@ CLUSTER_GATE = f"""
 WITH {PROFILE_CTES}
 SELECT count(*)::BIGINT AS n_cities, count(*) >= 4 AS clustered FROM city_profiles
 """
+
+CATEGORY_CONSISTENCY = f"""
+WITH {FINAL_CTES},
+banded AS (
+  SELECT row_id, cbsa_code, date, aqi, category,
+         CASE WHEN aqi >= 301 THEN 'Hazardous' WHEN aqi >= 201 THEN 'Very Unhealthy'
+              WHEN aqi >= 151 THEN 'Unhealthy' WHEN aqi >= 101 THEN 'Unhealthy for Sensitive Groups'
+              WHEN aqi >= 51 THEN 'Moderate' WHEN aqi >= 0 THEN 'Good' END AS expected_category
+  FROM final WHERE aqi IS NOT NULL AND category IS NOT NULL
+)
+SELECT * FROM banded
+WHERE expected_category IS NULL OR lower(trim(category)) <> lower(expected_category)
+"""
+
+AREA_DECADE_TREND = f"""
+WITH {FINAL_CTES}
+SELECT cbsa_code, (year(date) - year(date) % 10)::VARCHAR || 's' AS decade_label,
+       count(*)::BIGINT AS n_rows, count(aqi)::BIGINT AS n_aqi, avg(aqi)::DOUBLE AS avg_aqi
+FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+"""

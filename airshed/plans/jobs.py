@@ -383,3 +383,15 @@ def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
 def full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build, refresh and analyse once; returns the manifest of written outputs."""
     return reports.full_run(spark, folder, _output_folder(spark, folder, "run"))
+
+
+# Audits and trends added beside the analysis --------------------------------
+
+def category_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Final readings whose delivered category label is not their index's band."""
+    return an.category_consistency(Pipeline(spark, folder).final)
+
+
+def area_decade_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily index per area and decade."""
+    return an.area_decade_trend(Pipeline(spark, folder).final_rows)

@@ -47,6 +47,8 @@ CASES = {
     "decade_box_stats": (jobs.decade_box_stats, analysis_sql.DECADE_BOX_STATS),
     "decade_outliers": (jobs.decade_outliers, analysis_sql.DECADE_OUTLIERS),
     "population_points": (jobs.population_points, analysis_sql.POPULATION_POINTS),
+    "category_consistency": (jobs.category_consistency, analysis_sql.CATEGORY_CONSISTENCY),
+    "area_decade_trend": (jobs.area_decade_trend, analysis_sql.AREA_DECADE_TREND),
     "city_profiles": (jobs.city_profiles, analysis_sql.CITY_PROFILES),
     "city_profiles_by_state": (jobs.city_profiles_by_state, analysis_sql.CITY_PROFILES_BY_STATE),
     "area_profiles": (jobs.area_profiles, analysis_sql.AREA_PROFILES),
