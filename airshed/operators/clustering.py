@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -31,6 +32,8 @@ Z_FEATURES = tuple(f"z_{c}" for c in FEATURES)
 
 # Lloyd steps after the MLlib fit, at most; each step is one small job.
 _MAX_LLOYD_STEPS = 100
+# Seeded runs fitted at the same time.
+_PARALLEL_FITS = 10
 
 
 def _first_non_null(c: str, order: Column) -> Column:
@@ -129,14 +132,19 @@ def kmeans_clusters(features: DataFrame, settings: Clustering = DEFAULT.clusteri
     # A fixed partitioning and a cut lineage make every run see the same input.
     vec = vec.repartition(1 if features.sparkSession.sparkContext.master.startswith("local") else 8, key) \
         .sortWithinPartitions(key).checkpoint(eager=True).cache()
-    best = None
-    for i in range(settings.restarts):
-        km = KMeans(k=settings.k, seed=settings.seed + i, maxIter=settings.max_iter, tol=settings.tol,
+    def fit(seed: int):
+        km = KMeans(k=settings.k, seed=seed, maxIter=settings.max_iter, tol=settings.tol,
                     initMode="k-means||", featuresCol="features", predictionCol="cluster")
         model = km.fit(vec)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
+        return model.summary.trainingCost, seed, model
+
+    # The runs are independent jobs over one cached input, submitted together
+    # as model selection does; the least cost wins, ties to the lower seed.
+    seeds = [settings.seed + i for i in range(settings.restarts)]
+    with ThreadPoolExecutor(max_workers=min(len(seeds), _PARALLEL_FITS)) as pool:
+        runs = list(pool.map(fit, seeds))
+    best = min(runs, key=lambda r: (r[0], r[1]))
+    best = (best[0], best[2])
     assigned = best[1].transform(vec).select(key, *Z_FEATURES, F.col("cluster").cast("int"))
     for _ in range(_MAX_LLOYD_STEPS):
         means = _means(assigned)

@@ -18,6 +18,7 @@ from ..operators import answers as ans
 from ..operators import clustering as cl
 from ..operators import consolidate as con
 from ..operators import refresh as ref
+from ..operators.common import bounded_broadcast
 from ..schema import OBSERVATION_COLUMNS
 from ..session import checkpoint_dir
 from ..sources import tables
@@ -175,7 +176,7 @@ def scoped_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The refresh limited to the listed areas; other areas keep their base rows."""
     p = Pipeline(spark, folder)
     listed = ans.require_known_scope(p.refresh_scope, p.areas)
-    live = p.live.join(F.broadcast(listed), "cbsa_code", "left_semi")
+    live = p.live.join(bounded_broadcast(listed), "cbsa_code", "left_semi")
     return ref.number_by_key(ref.upsert(p.spliced, live))
 
 

@@ -54,16 +54,18 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, once per application.
+    """Make this package importable by local Python workers, once per application.
 
-    Jobs that run Python on the executors (the live-service fetch) need it;
-    the package is zipped on the driver and distributed with ``addPyFile``.
+    Jobs that run Python on the executors (the live-service fetch) need it.
+    In local mode the package is zipped and added with ``addPyFile``; a
+    cluster application ships it at submission (``--py-files``), so nothing
+    is written to a machine-local folder there.
     """
     import os
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     root = os.path.dirname(os.path.abspath(__file__))
     out = os.path.join(tempfile.mkdtemp(prefix="airshed-pkg-"), "airshed.zip")
