@@ -340,7 +340,12 @@ def _streamed_final_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The final rows (without row ids) from the base and the streamed latest answers."""
+    """The final rows (without row ids) from the base and the streamed latest answers.
+
+    The reject stream runs beside it, so rejected answers are quarantined as
+    they arrive.
+    """
+    st.run_rejects(spark, tables.stream_source(folder, tables.RESPONSES))
     return _streamed_final_rows(spark, folder).select(*OBSERVATION_COLUMNS)
 
 

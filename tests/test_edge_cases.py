@@ -339,3 +339,51 @@ def test_request_grid_covers_window(spark):
     assert len(grid) == 41
     assert grid[0]["request_date"].endswith("T00-0000")
     assert math.isclose(grid[0]["latitude"], 1.0)
+
+
+# Property checks against brute-force forms -------------------------------------
+
+from decimal import ROUND_HALF_EVEN, Decimal  # noqa: E402
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as hs  # noqa: E402
+
+
+@settings(max_examples=25, deadline=None)
+@given(hs.lists(hs.integers(min_value=-20, max_value=320) | hs.none(), min_size=1, max_size=60))
+def test_histogram_matches_brute_force(spark, values):
+    df = obs(spark, [(1, D(2000, 1, 1) + dt.timedelta(days=i), v, None) for i, v in enumerate(values)])
+    got = {r["bin"]: r["n"] for r in an.aqi_histogram(df).collect()}
+    want = {b: 0 for b in range(100)}
+    for v in values:
+        if v is not None and 0 <= v <= 300:
+            want[min(v // 3, 99)] += 1
+    assert got == want
+
+
+@settings(max_examples=40, deadline=None)
+@given(hs.floats(min_value=-1e6, max_value=1e6, allow_nan=False, allow_infinity=False))
+def test_fixed_decimals_match_exact_half_even(spark, x):
+    from airshed.functions import display as disp
+    row = spark.createDataFrame([(x,)], "x double").select(
+        disp.fixed(F.col("x"), 2).alias("two"), disp.fixed(F.col("x"), 0).alias("zero")).first()
+    for text, places in ((row["two"], "0.01"), (row["zero"], "1")):
+        want = Decimal(x).quantize(Decimal(places), rounding=ROUND_HALF_EVEN)
+        if want == 0:
+            want = abs(want)
+        assert Decimal(text) == want
+        assert text.lstrip("-").split(".")[0].isdigit()
+
+
+@settings(max_examples=15, deadline=None)
+@given(hs.lists(hs.tuples(hs.integers(1, 3), hs.integers(0, 5), hs.integers(0, 9)), min_size=1, max_size=40))
+def test_keep_last_matches_brute_force_under_repartitioning(spark, rows):
+    from airshed.operators.common import keep_last
+    data = [(c, d, v, i) for i, (c, d, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "c int, d int, v int, o long")
+    want = {}
+    for c, d, v, o in data:
+        want[(c, d)] = v
+    for parts in (1, 3):
+        got = {(r["c"], r["d"]): r["v"] for r in keep_last(df.repartition(parts), ["c", "d"], F.col("o"), ["v"]).collect()}
+        assert got == want
