@@ -20,7 +20,7 @@ from ..operators import consolidate as con
 from ..operators import refresh as ref
 from ..operators.common import bounded_broadcast
 from ..schema import OBSERVATION_COLUMNS
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, fresh_folder
 from ..sources import tables
 from ..streaming import answers as st
 from . import reports
@@ -367,8 +367,9 @@ def streaming_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 # Outputs written to the shared folder ----------------------------------------
 
 def _output_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """A new folder for this run's outputs in the shared checkpoint folder."""
     tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_dir(spark), "outputs", f"{name}-{tag}")
+    return fresh_folder(os.path.join(checkpoint_dir(spark), "outputs"), f"{name}-{tag}")
 
 
 def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

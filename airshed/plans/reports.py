@@ -1,7 +1,8 @@
 """Jobs with several outputs: chart tables, the analysis report and the whole run.
 
-Each writes its tables as Parquet under an output folder and returns a
-manifest DataFrame (output name, folder, rows).  The observation table they
+Each writes its tables as Parquet under an output folder, which must not
+exist yet (nothing is written over), and returns a manifest DataFrame
+(output name, folder, rows).  The observation table they
 analyse is written once and read back, so every output reads the stored copy
 rather than recomputing the build and refresh, and a lost executor costs a
 re-read, not a re-run.
@@ -34,7 +35,7 @@ MANIFEST = T.StructType([
 
 def _write(df: DataFrame, out: str, name: str) -> tuple[str, str, int]:
     path = os.path.join(out, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     n = df.sparkSession.read.parquet(path).count()
     return name, path, n
 
@@ -46,7 +47,7 @@ def _manifest(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFram
 def materialise(df: DataFrame, out: str, name: str) -> DataFrame:
     """Write ``df`` once under ``out`` and return the stored copy."""
     path = os.path.join(out, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -50,6 +50,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def fresh_folder(parent: str, name: str) -> str:
+    """A new, unused folder path under ``parent`` for one run's output.
+
+    Outputs are never written over: each run takes its own folder, so no
+    earlier result is deleted.
+    """
+    import datetime as dt
+    import os
+    import uuid
+
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return os.path.join(parent, f"{name}-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -92,6 +92,10 @@ def fetch_answers(grid: DataFrame, transport: Transport, window: LiveWindow = DE
 
 
 def store_answers(spark: SparkSession, answers: DataFrame, path: str) -> DataFrame:
-    """Write the answers once and return the stored copy, the only one later steps read."""
-    answers.write.mode("overwrite").parquet(path)
+    """Write the answers once to ``path`` (a new folder) and return the stored copy.
+
+    Later steps read only the stored copy, so a retried task or a second
+    action never asks the service again.
+    """
+    answers.write.parquet(path)
     return spark.read.schema(ANSWER).parquet(path)

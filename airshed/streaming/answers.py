@@ -7,8 +7,10 @@ Two Structured Streaming queries read the stored answers as they land:
   of answers, in the fault-tolerant state store.  Each micro-batch emits the
   keys it changed (update mode) and ``foreachBatch`` merges them into a
   versioned Parquet table: version ``b`` is version ``b-1`` with the changed
-  keys replaced.  A batch replayed after a failure rewrites its own version
-  from the same predecessor, so a restart neither loses nor repeats answers.
+  keys replaced.  Every attempt at a batch writes a folder of its own and
+  then appends a row to the table's commit log; a batch replayed after a failure builds
+  the same version again from the same predecessor, so a restart neither
+  loses nor repeats answers, and nothing is written over.
 * ``rejects``: a stateless filter appends every rejected answer to a Parquet
   file sink, whose commit log makes the output exactly-once.
 
@@ -21,7 +23,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +36,6 @@ from ..session import checkpoint_dir
 ANSWER_FIELDS = ("request_id", "status", "body", "error", "fetched_at")
 LATEST_COLUMNS = ("cbsa_code", "date", *ANSWER_FIELDS, "n_answers")
 
-_COMMITTED = "_COMMITTED"
-
-
 def answer_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The stored answers under ``path`` (a folder or a glob) read as a stream."""
     reader = spark.readStream.schema(S.RESPONSES)
@@ -49,28 +50,38 @@ def stream_folder(spark: SparkSession, source: str, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "streams", f"{name}-{tag}")
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+_COMMITS = "_commits"
+_COMMIT_SCHEMA = "batch_id long, path string"
+
+
+def _commits(spark: SparkSession, table: str) -> DataFrame:
+    """The commit log of ``table``: one row per completely written version attempt.
+
+    The log is append-only Parquet: a version counts once its row is there.
+    """
+    try:
+        return spark.read.schema(_COMMIT_SCHEMA).parquet(os.path.join(table, _COMMITS))
+    except AnalysisException:
+        return spark.createDataFrame([], _COMMIT_SCHEMA)
+
+
+def _newest(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """Path of the newest committed version, or of the newest one before batch ``before``."""
+    log = _commits(spark, table)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    row = log.agg(F.max_by("path", F.struct("batch_id", "path")).alias("path")).first()
+    return row["path"] if row else None
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Batch ids of the versions of ``table`` that were written completely."""
-    fs, root, jvm = _jvm_fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), _COMMITTED)):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return sorted({r["batch_id"] for r in _commits(spark, table).select("batch_id").distinct().collect()})
 
 
-def _mark_committed(spark: SparkSession, folder: str) -> None:
-    fs, root, jvm = _jvm_fs(spark, folder)
-    fs.create(jvm.org.apache.hadoop.fs.Path(root, _COMMITTED), True).close()
+def _commit(spark: SparkSession, table: str, batch_id: int, path: str) -> None:
+    spark.createDataFrame([(batch_id, path)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        os.path.join(table, _COMMITS))
 
 
 def _empty_latest(spark: SparkSession) -> DataFrame:
@@ -83,26 +94,26 @@ def _empty_latest(spark: SparkSession) -> DataFrame:
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete version of the latest-answers table (empty if none)."""
-    versions = committed_versions(spark, table)
-    if not versions:
+    path = _newest(spark, table)
+    if path is None:
         return _empty_latest(spark)
-    return spark.read.parquet(os.path.join(table, f"batch={versions[-1]}"))
+    return spark.read.parquet(path)
 
 
 def _merge_latest(table: str):
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        earlier = [v for v in committed_versions(spark, table) if v < batch_id]
+        previous = _newest(spark, table, before=batch_id)
         update = changed.select(*LATEST_COLUMNS)
-        if earlier:
-            before = spark.read.parquet(os.path.join(table, f"batch={earlier[-1]}"))
+        if previous is not None:
+            before = spark.read.parquet(previous)
             kept = before.join(update.select("cbsa_code", "date"), ["cbsa_code", "date"], "left_anti")
             merged = kept.unionByName(update)
         else:
             merged = update
-        target = os.path.join(table, f"batch={batch_id}")
-        merged.write.mode("overwrite").parquet(target)
-        _mark_committed(spark, target)
+        target = os.path.join(table, f"batch={batch_id}", f"attempt-{uuid.uuid4().hex}")
+        merged.write.parquet(target)
+        _commit(spark, table, batch_id, target)
     return merge
 
 
