@@ -387,3 +387,43 @@ def test_keep_last_matches_brute_force_under_repartitioning(spark, rows):
     for parts in (1, 3):
         got = {(r["c"], r["d"]): r["v"] for r in keep_last(df.repartition(parts), ["c", "d"], F.col("o"), ["v"]).collect()}
         assert got == want
+
+
+def _kmeans_pp_cost(x, k, seed, iters=300):
+    """Plain k-means++ then Lloyd iterations, in NumPy, returning the final cost."""
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    centres = [x[rng.integers(len(x))]]
+    for _ in range(1, k):
+        d2 = np.min(((x[:, None, :] - np.array(centres)[None]) ** 2).sum(-1), axis=1)
+        if d2.sum() == 0:
+            break
+        centres.append(x[rng.choice(len(x), p=d2 / d2.sum())])
+    c = np.array(centres)
+    for _ in range(iters):
+        lab = ((x[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+        new = np.array([x[lab == j].mean(0) if (lab == j).any() else c[j] for j in range(len(c))])
+        if np.allclose(new, c):
+            break
+        c = new
+    return float(((x - c[((x[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)]) ** 2).sum())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_city_clusters_cost_within_one_percent_of_best_run(spark, data_root, scale):
+    import numpy as np
+    from airshed.plans import jobs
+    folder = os.path.join(data_root, scale)
+    feats = jobs.scaled_city_features(spark, folder)
+    clusters = jobs.city_clusters(spark, folder).select("city", "cluster")
+    rows = feats.join(clusters, "city").collect()
+    x = np.array([[r[z] for z in cl.Z_FEATURES] for r in rows])
+    lab = np.array([r["cluster"] for r in rows])
+    centres = {j: x[lab == j].mean(0) for j in set(lab)}
+    cost = float(sum(((x[i] - centres[lab[i]]) ** 2).sum() for i in range(len(x))))
+    best = min(_kmeans_pp_cost(x, 4, seed) for seed in range(42, 52))
+    assert cost <= best * 1.01 + 1e-9
+    # A fixed point: each city is nearest to its own cluster mean.
+    for i in range(len(x)):
+        d = {j: ((x[i] - c) ** 2).sum() for j, c in centres.items()}
+        assert d[lab[i]] <= min(d.values()) + 1e-12
