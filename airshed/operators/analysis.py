@@ -308,3 +308,23 @@ def area_decade_trend(final: DataFrame) -> DataFrame:
         F.count("aqi").cast("long").alias("n_aqi"),
         F.avg("aqi").alias("avg_aqi"),
     )
+
+
+def source_category_drift(history_kept: DataFrame, annual_kept: DataFrame, live: DataFrame) -> DataFrame:
+    """Per source (history, each extract year, live): labelled readings and how many disagree with their band."""
+    def judged(df: DataFrame, source) -> DataFrame:
+        return df.select(source.alias("source"), "aqi", "category")
+
+    rows = (
+        judged(history_kept, F.lit("history"))
+        .unionByName(judged(annual_kept, F.concat(F.lit("extract_"), F.col("source_year").cast("string"))))
+        .unionByName(judged(live, F.lit("live")))
+        .where(F.col("aqi").isNotNull() & F.col("category").isNotNull())
+    )
+    expected = expected_category(F.col("aqi"))
+    mismatch = expected.isNull() | (F.lower(F.trim(F.col("category"))) != F.lower(expected))
+    per_source = rows.groupBy("source").agg(
+        F.count(F.lit(1)).cast("long").alias("n_labelled"),
+        F.count_if(mismatch).cast("long").alias("n_mismatch"),
+    )
+    return per_source.withColumn("mismatch_share", F.col("n_mismatch") / F.col("n_labelled"))

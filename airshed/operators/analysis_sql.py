@@ -182,3 +182,25 @@ SELECT cbsa_code, (year(date) - year(date) % 10)::VARCHAR || 's' AS decade_label
        count(*)::BIGINT AS n_rows, count(aqi)::BIGINT AS n_aqi, avg(aqi)::DOUBLE AS avg_aqi
 FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY ALL
 """
+
+SOURCE_CATEGORY_DRIFT = f"""
+WITH {FINAL_CTES},
+labelled AS (
+  SELECT 'history' AS source, aqi, category FROM hist_kept
+  UNION ALL SELECT 'extract_' || source_year::VARCHAR, aqi, category FROM annual_kept
+  UNION ALL SELECT 'live', aqi, category FROM live
+),
+banded AS (
+  SELECT source, category,
+         CASE WHEN aqi >= 301 THEN 'Hazardous' WHEN aqi >= 201 THEN 'Very Unhealthy'
+              WHEN aqi >= 151 THEN 'Unhealthy' WHEN aqi >= 101 THEN 'Unhealthy for Sensitive Groups'
+              WHEN aqi >= 51 THEN 'Moderate' WHEN aqi >= 0 THEN 'Good' END AS expected_category
+  FROM labelled WHERE aqi IS NOT NULL AND category IS NOT NULL
+)
+SELECT source, count(*)::BIGINT AS n_labelled,
+       count(*) FILTER (WHERE expected_category IS NULL
+                        OR lower(trim(category)) <> lower(expected_category))::BIGINT AS n_mismatch,
+       (count(*) FILTER (WHERE expected_category IS NULL
+                         OR lower(trim(category)) <> lower(expected_category)))::DOUBLE / count(*) AS mismatch_share
+FROM banded GROUP BY source
+"""

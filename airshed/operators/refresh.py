@@ -90,3 +90,22 @@ def load_summary(spliced: DataFrame, final_rows: DataFrame, live: DataFrame) ->
         F.count_if(F.col("k") == "live").alias("live_rows"),
         F.max(F.when(F.col("k") == "final", F.col("d"))).alias("latest_date"),
     )
+
+
+def live_vs_extract_overlap(live: DataFrame, annual_kept: DataFrame) -> DataFrame:
+    """Area-days with both an accepted live row and kept extract rows, and both index values.
+
+    The extract value is that of the last-loaded extract row of the key (by
+    file year, then line).  Only extract rows whose key has a live row are
+    aggregated; the live keys are bounded by areas times days of the window
+    and are broadcast after a size check.
+    """
+    keys = bounded_broadcast(live.select(*_KEYS))
+    touched = annual_kept.join(keys, list(_KEYS), "left_semi").groupBy(*_KEYS).agg(
+        F.count(F.lit(1)).cast("long").alias("n_extract_rows"),
+        F.max_by("aqi", F.struct("source_year", "line_no")).alias("extract_aqi"),
+        F.max("source_year").alias("last_source_year"),
+    )
+    return touched.join(live.select(*_KEYS, F.col("aqi").alias("live_aqi")), list(_KEYS), "inner").select(
+        *_KEYS, "n_extract_rows", "last_source_year", "extract_aqi", "live_aqi",
+        (F.col("live_aqi") - F.col("extract_aqi")).alias("aqi_change"))

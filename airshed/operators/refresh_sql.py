@@ -49,3 +49,16 @@ SCOPED_REFRESH = FINAL_TABLE.replace(
     "WHERE j.outcome = 'accepted'",
     "WHERE j.outcome = 'accepted' AND j.cbsa_code IN (SELECT cbsa_code FROM refresh_scope)",
 )
+
+LIVE_VS_EXTRACT_OVERLAP = f"""
+WITH {FINAL_CTES},
+touched AS (
+  SELECT cbsa_code, date, count(*)::BIGINT AS n_extract_rows,
+         arg_max_null(aqi, (source_year, line_no)) AS extract_aqi, max(source_year) AS last_source_year
+  FROM annual_kept WHERE (cbsa_code, date) IN (SELECT (cbsa_code, date) FROM live)
+  GROUP BY cbsa_code, date
+)
+SELECT t.cbsa_code, t.date, t.n_extract_rows, t.last_source_year, t.extract_aqi, l.aqi AS live_aqi,
+       l.aqi - t.extract_aqi AS aqi_change
+FROM touched t JOIN live l ON t.cbsa_code = l.cbsa_code AND t.date = l.date
+"""

@@ -402,3 +402,15 @@ def category_consistency(spark: SparkSession, folder: str) -> DataFrame:
 def area_decade_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily index per area and decade."""
     return an.area_decade_trend(Pipeline(spark, folder).final_rows)
+
+
+def live_vs_extract_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Area-days held by both an accepted live answer and the yearly extracts, with both values."""
+    p = Pipeline(spark, folder)
+    return ref.live_vs_extract_overlap(p.live, con.extract_window(p.annual, p.settings.cutover))
+
+
+def source_category_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, labelled readings whose category disagrees with their index band."""
+    p = Pipeline(spark, folder)
+    return an.source_category_drift(p.history_kept, con.extract_window(p.annual, p.settings.cutover), p.live)

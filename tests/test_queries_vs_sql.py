@@ -49,6 +49,8 @@ CASES = {
     "population_points": (jobs.population_points, analysis_sql.POPULATION_POINTS),
     "category_consistency": (jobs.category_consistency, analysis_sql.CATEGORY_CONSISTENCY),
     "area_decade_trend": (jobs.area_decade_trend, analysis_sql.AREA_DECADE_TREND),
+    "source_category_drift": (jobs.source_category_drift, analysis_sql.SOURCE_CATEGORY_DRIFT),
+    "live_vs_extract_overlap": (jobs.live_vs_extract_overlap, refresh_sql.LIVE_VS_EXTRACT_OVERLAP),
     "city_profiles": (jobs.city_profiles, analysis_sql.CITY_PROFILES),
     "city_profiles_by_state": (jobs.city_profiles_by_state, analysis_sql.CITY_PROFILES_BY_STATE),
     "area_profiles": (jobs.area_profiles, analysis_sql.AREA_PROFILES),
