@@ -328,3 +328,35 @@ def source_category_drift(history_kept: DataFrame, annual_kept: DataFrame, live:
         F.count_if(mismatch).cast("long").alias("n_mismatch"),
     )
     return per_source.withColumn("mismatch_share", F.col("n_mismatch") / F.col("n_labelled"))
+
+
+def area_data_gaps(final: DataFrame) -> DataFrame:
+    """Per area, each run of missing days between two consecutive readings.
+
+    The final table has one row per area and day, so an area's window holds at
+    most one row per calendar day of its span, however hot the area is.
+    """
+    dated = final.where(F.col("cbsa_code").isNotNull() & F.col("date").isNotNull()).select("cbsa_code", "date")
+    prev = F.lag("date").over(Window.partitionBy("cbsa_code").orderBy("date"))
+    steps = dated.select("cbsa_code", "date", prev.alias("__prev"))
+    gaps = steps.where(F.datediff("date", "__prev") > 1)
+    return gaps.select(
+        "cbsa_code",
+        F.date_add("__prev", 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+        (F.datediff("date", "__prev") - 1).alias("n_days"),
+    )
+
+
+def pollutant_mix(final: DataFrame) -> DataFrame:
+    """Per area and year, the days each defining parameter set the index, and their share.
+
+    A missing parameter is its own group.  The share is taken over the small
+    per-(area, year, parameter) table, after the aggregation.
+    """
+    dated = final.where(F.col("cbsa_code").isNotNull() & F.col("date").isNotNull())
+    per_param = dated.groupBy("cbsa_code", cal.year(F.col("date")).alias("year"), "defining_parameter").agg(
+        F.count(F.lit(1)).cast("long").alias("n_days"))
+    total = F.sum("n_days").over(Window.partitionBy("cbsa_code", "year"))
+    return per_param.select("cbsa_code", "year", "defining_parameter", "n_days",
+                            (F.col("n_days") / total).alias("share"))

@@ -204,3 +204,25 @@ SELECT source, count(*)::BIGINT AS n_labelled,
                          OR lower(trim(category)) <> lower(expected_category)))::DOUBLE / count(*) AS mismatch_share
 FROM banded GROUP BY source
 """
+
+AREA_DATA_GAPS = f"""
+WITH {FINAL_CTES},
+steps AS (
+  SELECT cbsa_code, date, lag(date) OVER (PARTITION BY cbsa_code ORDER BY date) AS prev
+  FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL
+)
+SELECT cbsa_code, (prev + 1)::DATE AS gap_start, (date - 1)::DATE AS gap_end,
+       (date - prev - 1)::INTEGER AS n_days
+FROM steps WHERE date - prev > 1
+"""
+
+POLLUTANT_MIX = f"""
+WITH {FINAL_CTES},
+per_param AS (
+  SELECT cbsa_code, year(date)::INTEGER AS year, defining_parameter, count(*)::BIGINT AS n_days
+  FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+)
+SELECT cbsa_code, year, defining_parameter, n_days,
+       n_days / sum(n_days) OVER (PARTITION BY cbsa_code, year) AS share
+FROM per_param
+"""

@@ -414,3 +414,13 @@ def source_category_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per source, labelled readings whose category disagrees with their index band."""
     p = Pipeline(spark, folder)
     return an.source_category_drift(p.history_kept, con.extract_window(p.annual, p.settings.cutover), p.live)
+
+
+def area_data_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing days per area in the final table."""
+    return an.area_data_gaps(Pipeline(spark, folder).final_rows)
+
+
+def pollutant_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of days each defining parameter set the index, per area and year."""
+    return an.pollutant_mix(Pipeline(spark, folder).final_rows)

@@ -51,6 +51,8 @@ CASES = {
     "area_decade_trend": (jobs.area_decade_trend, analysis_sql.AREA_DECADE_TREND),
     "source_category_drift": (jobs.source_category_drift, analysis_sql.SOURCE_CATEGORY_DRIFT),
     "live_vs_extract_overlap": (jobs.live_vs_extract_overlap, refresh_sql.LIVE_VS_EXTRACT_OVERLAP),
+    "area_data_gaps": (jobs.area_data_gaps, analysis_sql.AREA_DATA_GAPS),
+    "pollutant_mix": (jobs.pollutant_mix, analysis_sql.POLLUTANT_MIX),
     "city_profiles": (jobs.city_profiles, analysis_sql.CITY_PROFILES),
     "city_profiles_by_state": (jobs.city_profiles_by_state, analysis_sql.CITY_PROFILES_BY_STATE),
     "area_profiles": (jobs.area_profiles, analysis_sql.AREA_PROFILES),
