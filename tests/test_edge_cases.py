@@ -427,3 +427,24 @@ def test_city_clusters_cost_within_one_percent_of_best_run(spark, data_root, sca
     for i in range(len(x)):
         d = {j: ((x[i] - c) ** 2).sum() for j, c in centres.items()}
         assert d[lab[i]] <= min(d.values()) + 1e-12
+
+
+def test_stream_late_old_answer_and_withdrawal(spark):
+    """Made-up answers landing in two files: the second holds an older answer and a withdrawal."""
+    landing = tempfile.mkdtemp(prefix="airshed-landing-")
+
+    def land(name, rows):
+        spark.createDataFrame(rows, S.RESPONSES).coalesce(1).write.parquet(os.path.join(landing, name))
+
+    land("a", [_answer(1, 10, D(2025, 11, 1), 200, GOOD, minute=30),
+               _answer(2, 10, D(2025, 11, 2), 200, GOOD, minute=10)])
+    source = os.path.join(landing, "*")
+    st.run_latest_answers(spark, source)
+    land("b", [_answer(3, 10, D(2025, 11, 1), 200, "[]", minute=5),     # older stamp, lands later
+               _answer(4, 10, D(2025, 11, 2), 200, "[]", minute=20)])   # newer stamp: withdraws the reading
+    latest = {r["date"].day: r for r in st.read_latest(spark, st.run_latest_answers(spark, source)).collect()}
+    assert latest[1]["request_id"] == 1 and latest[1]["n_answers"] == 2
+    assert latest[2]["request_id"] == 4 and latest[2]["n_answers"] == 2
+    areas = spark.createDataFrame([(10, "A", "XX", "X", 1.0, 2.0, None, None, None)], S.AREA)
+    live = ans.live_observations(ans.judge(st.read_latest(spark, st.run_latest_answers(spark, source))), areas)
+    assert [(r["date"].day, r["aqi"]) for r in live.collect()] == [(1, 40)]
