@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analysis queries, used to test them.
+"""DuckDB statements that state the results of the analysis queries, used to test them.
 
 Each statement starts from the final table of ``refresh_sql.FINAL_CTES``.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the live-answer queries, used to test them."""
+"""DuckDB statements that state the results of the live-answer queries, used to test them."""
 
 from .consolidate_sql import BUILD_CTES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the build queries, used to test them.
+"""DuckDB statements that state the results of the build queries, used to test them.
 
 Each constant computes one query from the input tables registered as views
 under their own names.  The shared pieces are common table expressions.

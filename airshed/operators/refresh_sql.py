@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the refresh queries, used to test them."""
+"""DuckDB statements that state the results of the refresh queries, used to test them."""
 
 from .answers_sql import LIVE_CTES
 from .consolidate_sql import OBSERVATION_COLUMNS_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming queries, used to test them.
+"""DuckDB statements that state the results of the streaming queries, used to test them.
 
 After the whole stream has been read each result equals a batch statement.
 """
