@@ -1,4 +1,4 @@
-"""Every job with a reference statement gives the statement's rows, on clean and odd tables."""
+"""Every job with a DuckDB statement of its result gives the statement's rows, on clean and odd tables."""
 
 import pytest
 
