@@ -360,3 +360,19 @@ def pollutant_mix(final: DataFrame) -> DataFrame:
     total = F.sum("n_days").over(Window.partitionBy("cbsa_code", "year"))
     return per_param.select("cbsa_code", "year", "defining_parameter", "n_days",
                             (F.col("n_days") / total).alias("share"))
+
+
+def exceedance_days(final: DataFrame, threshold: int = 101) -> DataFrame:
+    """Per area and year, days with an index at or above ``threshold``.
+
+    The default, 101, is where "Unhealthy for Sensitive Groups" begins, the
+    usual count for regulatory reporting.  Days without an index are counted
+    apart, so a low count from missing data can be told from clean air.
+    """
+    dated = final.where(F.col("cbsa_code").isNotNull() & F.col("date").isNotNull())
+    return dated.groupBy("cbsa_code", cal.year(F.col("date")).alias("year")).agg(
+        F.count_if(F.col("aqi") >= threshold).cast("long").alias("n_exceed"),
+        F.count("aqi").cast("long").alias("n_days"),
+        F.count_if(F.col("aqi").isNull()).cast("long").alias("n_missing"),
+        F.max("aqi").alias("max_aqi"),
+    )

@@ -226,3 +226,11 @@ SELECT cbsa_code, year, defining_parameter, n_days,
        n_days / sum(n_days) OVER (PARTITION BY cbsa_code, year) AS share
 FROM per_param
 """
+
+EXCEEDANCE_DAYS = f"""
+WITH {FINAL_CTES}
+SELECT cbsa_code, year(date)::INTEGER AS year,
+       count(*) FILTER (WHERE aqi >= 101)::BIGINT AS n_exceed, count(aqi)::BIGINT AS n_days,
+       count(*) FILTER (WHERE aqi IS NULL)::BIGINT AS n_missing, max(aqi) AS max_aqi
+FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+"""

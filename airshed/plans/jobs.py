@@ -424,3 +424,8 @@ def area_data_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def pollutant_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Share of days each defining parameter set the index, per area and year."""
     return an.pollutant_mix(Pipeline(spark, folder).final_rows)
+
+
+def exceedance_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days per area and year at or above the sensitive-groups threshold."""
+    return an.exceedance_days(Pipeline(spark, folder).final_rows)

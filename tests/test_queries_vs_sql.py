@@ -53,6 +53,7 @@ CASES = {
     "live_vs_extract_overlap": (jobs.live_vs_extract_overlap, refresh_sql.LIVE_VS_EXTRACT_OVERLAP),
     "area_data_gaps": (jobs.area_data_gaps, analysis_sql.AREA_DATA_GAPS),
     "pollutant_mix": (jobs.pollutant_mix, analysis_sql.POLLUTANT_MIX),
+    "exceedance_days": (jobs.exceedance_days, analysis_sql.EXCEEDANCE_DAYS),
     "city_profiles": (jobs.city_profiles, analysis_sql.CITY_PROFILES),
     "city_profiles_by_state": (jobs.city_profiles_by_state, analysis_sql.CITY_PROFILES_BY_STATE),
     "area_profiles": (jobs.area_profiles, analysis_sql.AREA_PROFILES),
