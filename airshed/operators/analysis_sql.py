@@ -234,3 +234,13 @@ SELECT cbsa_code, year(date)::INTEGER AS year,
        count(*) FILTER (WHERE aqi IS NULL)::BIGINT AS n_missing, max(aqi) AS max_aqi
 FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY ALL
 """
+
+AREA_RANK_BY_YEAR = f"""
+WITH {FINAL_CTES},
+per_area AS (
+  SELECT year(date)::INTEGER AS year, cbsa_code, count(aqi)::BIGINT AS n_days, avg(aqi)::DOUBLE AS avg_aqi
+  FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+)
+SELECT year, cbsa_code, n_days, avg_aqi, (rank() OVER (PARTITION BY year ORDER BY avg_aqi DESC))::INTEGER AS rank
+FROM per_area WHERE n_days >= 183
+"""

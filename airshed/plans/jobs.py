@@ -429,3 +429,8 @@ def pollutant_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exceedance_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days per area and year at or above the sensitive-groups threshold."""
     return an.exceedance_days(Pipeline(spark, folder).final_rows)
+
+
+def area_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas ranked per year by mean daily index, worst first."""
+    return an.area_rank_by_year(Pipeline(spark, folder).final_rows)
