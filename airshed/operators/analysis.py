@@ -390,3 +390,24 @@ def area_rank_by_year(final: DataFrame, min_days: int = 183) -> DataFrame:
     eligible = per_area.where(F.col("n_days") >= min_days)
     worst_first = Window.partitionBy("year").orderBy(F.col("avg_aqi").desc())
     return eligible.select("year", "cbsa_code", "n_days", "avg_aqi", F.rank().over(worst_first).alias("rank"))
+
+
+def category_transition_days(final: DataFrame) -> DataFrame:
+    """Per area, each measured day whose category differs from the previous measured day's.
+
+    Labels are compared without case and surrounding spaces; days without a
+    category are skipped.  One row per area and day at most enters each
+    area's window, so a hot area costs no more than its calendar span.
+    """
+    labelled = final.where(
+        F.col("cbsa_code").isNotNull() & F.col("date").isNotNull() & F.col("category").isNotNull()
+    ).select("cbsa_code", "date", "category", F.lower(F.trim(F.col("category"))).alias("__label"))
+    by_day = Window.partitionBy("cbsa_code").orderBy("date")
+    steps = labelled.select(
+        "cbsa_code", "date", "category", "__label",
+        F.lag("date").over(by_day).alias("previous_date"),
+        F.lag("category").over(by_day).alias("previous_category"),
+        F.lag("__label").over(by_day).alias("__previous_label"),
+    )
+    return steps.where(F.col("__previous_label").isNotNull() & (F.col("__label") != F.col("__previous_label"))).select(
+        "cbsa_code", "date", "previous_date", "previous_category", "category")

@@ -244,3 +244,19 @@ per_area AS (
 SELECT year, cbsa_code, n_days, avg_aqi, (rank() OVER (PARTITION BY year ORDER BY avg_aqi DESC))::INTEGER AS rank
 FROM per_area WHERE n_days >= 183
 """
+
+CATEGORY_TRANSITION_DAYS = f"""
+WITH {FINAL_CTES},
+labelled AS (
+  SELECT cbsa_code, date, category, lower(trim(category)) AS label FROM final
+  WHERE cbsa_code IS NOT NULL AND date IS NOT NULL AND category IS NOT NULL
+),
+steps AS (
+  SELECT cbsa_code, date, category, label,
+         lag(date) OVER w AS previous_date, lag(category) OVER w AS previous_category,
+         lag(label) OVER w AS previous_label
+  FROM labelled WINDOW w AS (PARTITION BY cbsa_code ORDER BY date)
+)
+SELECT cbsa_code, date, previous_date, previous_category, category FROM steps
+WHERE previous_label IS NOT NULL AND label <> previous_label
+"""

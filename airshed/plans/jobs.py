@@ -434,3 +434,8 @@ def exceedance_days(spark: SparkSession, folder: str) -> DataFrame:
 def area_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Areas ranked per year by mean daily index, worst first."""
     return an.area_rank_by_year(Pipeline(spark, folder).final_rows)
+
+
+def category_transition_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose category differs from the area's previous measured day."""
+    return an.category_transition_days(Pipeline(spark, folder).final_rows)

@@ -55,6 +55,7 @@ CASES = {
     "pollutant_mix": (jobs.pollutant_mix, analysis_sql.POLLUTANT_MIX),
     "exceedance_days": (jobs.exceedance_days, analysis_sql.EXCEEDANCE_DAYS),
     "area_rank_by_year": (jobs.area_rank_by_year, analysis_sql.AREA_RANK_BY_YEAR),
+    "category_transition_days": (jobs.category_transition_days, analysis_sql.CATEGORY_TRANSITION_DAYS),
     "city_profiles": (jobs.city_profiles, analysis_sql.CITY_PROFILES),
     "city_profiles_by_state": (jobs.city_profiles_by_state, analysis_sql.CITY_PROFILES_BY_STATE),
     "area_profiles": (jobs.area_profiles, analysis_sql.AREA_PROFILES),
