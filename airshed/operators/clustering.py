@@ -129,9 +129,10 @@ def kmeans_clusters(features: DataFrame, settings: Clustering = DEFAULT.clusteri
     """
     checkpoint_dir(features.sparkSession)
     vec = VectorAssembler(inputCols=list(Z_FEATURES), outputCol="features").transform(features)
-    # A fixed partitioning and a cut lineage make every run see the same input.
-    vec = vec.repartition(1 if features.sparkSession.sparkContext.master.startswith("local") else 8, key) \
-        .sortWithinPartitions(key).checkpoint(eager=True).cache()
+    # One row per city: a single sorted partition and a cut lineage make every
+    # run see the same input on any cluster, so the chosen run is reproducible.
+    vec = vec.repartition(1).sortWithinPartitions(key).checkpoint(eager=True).cache()
+
     def fit(seed: int):
         km = KMeans(k=settings.k, seed=seed, maxIter=settings.max_iter, tol=settings.tol,
                     initMode="k-means||", featuresCol="features", predictionCol="cluster")
