@@ -196,3 +196,23 @@ def unmatched_annual_areas(annual: DataFrame, areas: DataFrame, cutover: Cutover
         F.max("date").alias("last_date"),
         F.min_by("cbsa_name", F.struct("source_year", "line_no")).alias("cbsa_name"),
     )
+
+
+def annual_vs_history_agreement(history: DataFrame, annual: DataFrame, cutover: Cutover = DEFAULT.cutover) -> DataFrame:
+    """Per area, over days both the history and the first extract file hold: how often they agree.
+
+    Each side's value for a day is that of its last-loaded row (largest
+    line_no).  Values agree when equal, both missing counting as equal.
+    mean_abs_diff is over days where both have a value.  Both sides are
+    reduced to one row per key before they meet.
+    """
+    keys_ok = F.col("cbsa_code").isNotNull() & F.col("date").isNotNull()
+    h = history.where(keys_ok).groupBy("cbsa_code", "date").agg(F.max_by("aqi", "line_no").alias("h_aqi"))
+    first_file = annual.where((F.col("source_year") == cutover.first_extract_year) & keys_ok)
+    a = first_file.groupBy("cbsa_code", "date").agg(F.max_by("aqi", "line_no").alias("a_aqi"))
+    both = h.join(a, ["cbsa_code", "date"], "inner")
+    return both.groupBy("cbsa_code").agg(
+        F.count(F.lit(1)).cast("long").alias("n_days"),
+        F.count_if(F.col("h_aqi").eqNullSafe(F.col("a_aqi"))).cast("long").alias("n_agree"),
+        F.avg(F.abs(F.col("h_aqi") - F.col("a_aqi"))).alias("mean_abs_diff"),
+    ).withColumn("agree_share", F.col("n_agree") / F.col("n_days"))

@@ -146,3 +146,19 @@ FROM annual_kept
 WHERE cbsa_code NOT IN (SELECT cbsa_code FROM areas WHERE cbsa_code IS NOT NULL)
 GROUP BY cbsa_code
 """
+
+ANNUAL_VS_HISTORY_AGREEMENT = """
+WITH h AS (
+  SELECT cbsa_code, date, arg_max_null(aqi, line_no) AS h_aqi FROM aqi_history
+  WHERE cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+), a AS (
+  SELECT cbsa_code, date, arg_max_null(aqi, line_no) AS a_aqi FROM aqi_annual
+  WHERE source_year = 2022 AND cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+)
+SELECT h.cbsa_code, count(*)::BIGINT AS n_days,
+       count(*) FILTER (WHERE h_aqi IS NOT DISTINCT FROM a_aqi)::BIGINT AS n_agree,
+       avg(abs(h_aqi - a_aqi))::DOUBLE AS mean_abs_diff,
+       (count(*) FILTER (WHERE h_aqi IS NOT DISTINCT FROM a_aqi))::DOUBLE / count(*) AS agree_share
+FROM h JOIN a ON h.cbsa_code = a.cbsa_code AND h.date = a.date
+GROUP BY h.cbsa_code
+"""

@@ -439,3 +439,9 @@ def area_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def category_transition_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days whose category differs from the area's previous measured day."""
     return an.category_transition_days(Pipeline(spark, folder).final_rows)
+
+
+def annual_vs_history_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area, agreement of the history and the first extract over the days both hold."""
+    p = Pipeline(spark, folder)
+    return con.annual_vs_history_agreement(p.history, p.annual, p.settings.cutover)

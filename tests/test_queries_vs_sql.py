@@ -22,6 +22,7 @@ CASES = {
     "area_dimension_conflicts": (jobs.area_dimension_conflicts, consolidate_sql.AREA_DIMENSION_CONFLICTS),
     "namesake_cities": (jobs.namesake_cities, consolidate_sql.NAMESAKE_CITIES),
     "unmatched_annual_areas": (jobs.unmatched_annual_areas, consolidate_sql.UNMATCHED_ANNUAL_AREAS),
+    "annual_vs_history_agreement": (jobs.annual_vs_history_agreement, consolidate_sql.ANNUAL_VS_HISTORY_AGREEMENT),
     "latest_answers": (jobs.latest_answers, answers_sql.LATEST_ANSWERS),
     "first_readings": (jobs.first_readings, answers_sql.FIRST_READINGS),
     "ignored_readings": (jobs.ignored_readings, answers_sql.IGNORED_READINGS),
