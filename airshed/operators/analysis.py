@@ -411,3 +411,18 @@ def category_transition_days(final: DataFrame) -> DataFrame:
     )
     return steps.where(F.col("__previous_label").isNotNull() & (F.col("__label") != F.col("__previous_label"))).select(
         "cbsa_code", "date", "previous_date", "previous_category", "category")
+
+
+def site_coverage_trend(final: DataFrame) -> DataFrame:
+    """Per area and year, the monitoring sites behind the readings.
+
+    A change in the number of reporting sites can move an area's index as much
+    as a change in the air, so this sits beside the yearly trends.
+    """
+    dated = final.where(F.col("cbsa_code").isNotNull() & F.col("date").isNotNull())
+    return dated.groupBy("cbsa_code", cal.year(F.col("date")).alias("year")).agg(
+        F.count("sites_reporting").cast("long").alias("n_days"),
+        F.avg("sites_reporting").alias("avg_sites"),
+        F.min("sites_reporting").alias("min_sites"),
+        F.max("sites_reporting").alias("max_sites"),
+    )

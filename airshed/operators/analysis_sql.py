@@ -260,3 +260,10 @@ steps AS (
 SELECT cbsa_code, date, previous_date, previous_category, category FROM steps
 WHERE previous_label IS NOT NULL AND label <> previous_label
 """
+
+SITE_COVERAGE_TREND = f"""
+WITH {FINAL_CTES}
+SELECT cbsa_code, year(date)::INTEGER AS year, count(sites_reporting)::BIGINT AS n_days,
+       avg(sites_reporting)::DOUBLE AS avg_sites, min(sites_reporting) AS min_sites, max(sites_reporting) AS max_sites
+FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+"""

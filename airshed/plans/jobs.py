@@ -445,3 +445,8 @@ def annual_vs_history_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Per area, agreement of the history and the first extract over the days both hold."""
     p = Pipeline(spark, folder)
     return con.annual_vs_history_agreement(p.history, p.annual, p.settings.cutover)
+
+
+def site_coverage_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Reporting sites per area and year."""
+    return an.site_coverage_trend(Pipeline(spark, folder).final_rows)

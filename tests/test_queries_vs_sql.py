@@ -57,6 +57,7 @@ CASES = {
     "exceedance_days": (jobs.exceedance_days, analysis_sql.EXCEEDANCE_DAYS),
     "area_rank_by_year": (jobs.area_rank_by_year, analysis_sql.AREA_RANK_BY_YEAR),
     "category_transition_days": (jobs.category_transition_days, analysis_sql.CATEGORY_TRANSITION_DAYS),
+    "site_coverage_trend": (jobs.site_coverage_trend, analysis_sql.SITE_COVERAGE_TREND),
     "city_profiles": (jobs.city_profiles, analysis_sql.CITY_PROFILES),
     "city_profiles_by_state": (jobs.city_profiles_by_state, analysis_sql.CITY_PROFILES_BY_STATE),
     "area_profiles": (jobs.area_profiles, analysis_sql.AREA_PROFILES),
