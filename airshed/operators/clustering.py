@@ -34,6 +34,8 @@ Z_FEATURES = tuple(f"z_{c}" for c in FEATURES)
 _MAX_LLOYD_STEPS = 100
 # Seeded runs fitted at the same time.
 _PARALLEL_FITS = 10
+# Decimal places of the cluster means compared when numbering clusters.
+_ORDER_DECIMALS = 9
 
 
 def _first_non_null(c: str, order: Column) -> Column:
@@ -125,13 +127,16 @@ def kmeans_clusters(features: DataFrame, settings: Clustering = DEFAULT.clusteri
 
     Runs are seeded ``seed`` to ``seed + restarts - 1`` and the least cost
     wins.  Lloyd steps then run to a fixed point.  Clusters are numbered by
-    ascending mean of the scaled features, in feature order.
+    ascending mean of the scaled features, in feature order, comparing means
+    rounded to ``_ORDER_DECIMALS`` places so that the numbering does not hang
+    on the summation order of the means.
     """
     checkpoint_dir(features.sparkSession)
     vec = VectorAssembler(inputCols=list(Z_FEATURES), outputCol="features").transform(features)
-    # One row per city: a single sorted partition and a cut lineage make every
-    # run see the same input on any cluster, so the chosen run is reproducible.
-    vec = vec.repartition(1).sortWithinPartitions(key).checkpoint(eager=True).cache()
+    # A fixed hash partitioning by the key, sorted inside each partition, and a
+    # cut lineage make every run see the same input on any cluster size, so the
+    # chosen run is reproducible without sending all cities through one task.
+    vec = vec.repartition(settings.partitions, key).sortWithinPartitions(key).checkpoint(eager=True).cache()
 
     def fit(seed: int):
         km = KMeans(k=settings.k, seed=seed, maxIter=settings.max_iter, tol=settings.tol,
@@ -161,7 +166,7 @@ def kmeans_clusters(features: DataFrame, settings: Clustering = DEFAULT.clusteri
             break
     vec.unpersist()
     means = _means(assigned)
-    order = sorted(means, key=lambda m: m[1])
+    order = sorted(means, key=lambda m: (tuple(round(v, _ORDER_DECIMALS) for v in m[1]), m[1]))
     mapping = {cid: rank for rank, (cid, _) in enumerate(order)}
     relabel = F.element_at(F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv]), F.col("cluster"))
     return assigned.withColumn("cluster", relabel.cast("int"))

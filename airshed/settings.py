@@ -55,6 +55,8 @@ class Clustering:
     restarts: int = 10
     max_iter: int = 300
     tol: float = 1e-4
+    # Fixed partition count of the clustering input; results depend on it, not on the cluster.
+    partitions: int = 8
 
 
 @dataclass(frozen=True)

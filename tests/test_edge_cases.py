@@ -243,7 +243,7 @@ def test_kmeans_recovers_planted_groups_at_a_fixed_point(spark):
         x = [r[z] for z in cl.Z_FEATURES]
         d = {k: sum((a - b) ** 2 for a, b in zip(x, c)) for k, c in centre.items()}
         assert d[r["cluster"]] == min(d.values())
-    order = sorted(centre, key=lambda k: centre[k])
+    order = sorted(centre, key=lambda k: [round(v, 9) for v in centre[k]])
     assert order == sorted(centre)
 
 
