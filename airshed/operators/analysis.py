@@ -310,6 +310,24 @@ def area_decade_trend(final: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_pattern_by_area(final: DataFrame) -> DataFrame:
+    """Mean index per area and calendar month pooled over all years, with the month's initial.
+
+    ``complete`` tells whether the area has rows in all twelve months; it is a
+    window over the area's at most twelve result rows, partitioned by area.
+    """
+    rows = final.where(F.col("cbsa_code").isNotNull() & F.col("date").isNotNull())
+    per_month = rows.groupBy("cbsa_code", cal.month(F.col("date")).alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.count("aqi").cast("long").alias("n_aqi"),
+        F.avg("aqi").alias("avg_aqi"),
+    )
+    n_months = F.count(F.lit(1)).over(Window.partitionBy("cbsa_code"))
+    return per_month.select(
+        "cbsa_code", "month", cal.month_label(F.col("month")).alias("label"),
+        "n_rows", "n_aqi", "avg_aqi", (n_months == 12).alias("complete"))
+
+
 def source_category_drift(history_kept: DataFrame, annual_kept: DataFrame, live: DataFrame) -> DataFrame:
     """Per source (history, each extract year, live): labelled readings and how many disagree with their band."""
     def judged(df: DataFrame, source) -> DataFrame:

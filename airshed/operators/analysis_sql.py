@@ -183,6 +183,18 @@ SELECT cbsa_code, (year(date) - year(date) % 10)::VARCHAR || 's' AS decade_label
 FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY ALL
 """
 
+SEASONAL_PATTERN_BY_AREA = f"""
+WITH {FINAL_CTES},
+m AS (
+  SELECT cbsa_code, month(date)::INTEGER AS month, count(*)::BIGINT AS n_rows,
+         count(aqi)::BIGINT AS n_aqi, avg(aqi)::DOUBLE AS avg_aqi
+  FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2
+)
+SELECT cbsa_code, month, ['J','F','M','A','M','J','J','A','S','O','N','D'][month] AS label,
+       n_rows, n_aqi, avg_aqi, count(*) OVER (PARTITION BY cbsa_code) = 12 AS complete
+FROM m
+"""
+
 SOURCE_CATEGORY_DRIFT = f"""
 WITH {FINAL_CTES},
 labelled AS (

@@ -404,6 +404,11 @@ def area_decade_trend(spark: SparkSession, folder: str) -> DataFrame:
     return an.area_decade_trend(Pipeline(spark, folder).final_rows)
 
 
+def seasonal_pattern_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily index per area and calendar month pooled over years."""
+    return an.seasonal_pattern_by_area(Pipeline(spark, folder).final_rows)
+
+
 def live_vs_extract_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Area-days held by both an accepted live answer and the yearly extracts, with both values."""
     p = Pipeline(spark, folder)
