@@ -5,8 +5,11 @@ import json
 import math
 import os
 import tempfile
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as hs
 from pyspark.sql import functions as F
 
 from airshed import schema as S
@@ -88,6 +91,27 @@ def test_seasonal_complete_flag(spark):
     assert [r["label"] for r in sorted(rows, key=lambda r: r["month"])] == list("JFMAMJJASOND")
 
 
+def test_seasonal_by_area_matches_brute_force(spark):
+    rows = [(1, D(2000 + y, m, 3), 10 * m + y, None) for y in range(2) for m in range(1, 13)]
+    rows += [(1, D(2001, 2, 4), None, None), (2, D(2005, 7, 1), 40, None), (2, D(2006, 7, 9), 60, None),
+             (2, D(2005, 1, 1), None, None), (None, D(2005, 1, 2), 99, None), (3, None, 77, None)]
+    got = {(r["cbsa_code"], r["month"]): r for r in an.seasonal_pattern_by_area(obs(spark, rows)).collect()}
+    kept = [(c, d.month, a) for c, d, a, _ in rows if c is not None and d is not None]
+    keys = {(c, m) for c, m, _ in kept}
+    assert set(got) == keys
+    for c, m in keys:
+        values = [a for cc, mm, a in kept if (cc, mm) == (c, m)]
+        measured = [a for a in values if a is not None]
+        r = got[(c, m)]
+        assert (r["n_rows"], r["n_aqi"]) == (len(values), len(measured))
+        if measured:
+            assert math.isclose(r["avg_aqi"], sum(measured) / len(measured))
+        else:
+            assert r["avg_aqi"] is None
+        assert r["label"] == "JFMAMJJASOND"[m - 1]
+        assert r["complete"] == (len({mm for cc, mm, _ in kept if cc == c}) == 12)
+
+
 def test_box_whiskers_stay_outside_box(spark):
     values = [1, 2, 3, 4, 100]
     df = obs(spark, [(1, D(1995, 1, i + 1), v, None) for i, v in enumerate(values)])
@@ -343,11 +367,6 @@ def test_request_grid_covers_window(spark):
 
 # Property checks against brute-force forms -------------------------------------
 
-from decimal import ROUND_HALF_EVEN, Decimal  # noqa: E402
-
-from hypothesis import given, settings  # noqa: E402
-from hypothesis import strategies as hs  # noqa: E402
-
 
 @settings(max_examples=25, deadline=None)
 @given(hs.lists(hs.integers(min_value=-20, max_value=320) | hs.none(), min_size=1, max_size=60))
