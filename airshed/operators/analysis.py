@@ -286,6 +286,31 @@ def expected_category(aqi: Column) -> Column:
     return out
 
 
+def band_floor(aqi: Column) -> Column:
+    """The lowest index of the band a whole-number index falls in; null for a null or negative value."""
+    out = F.lit(None).cast("int")
+    for lowest, _ in AQI_BANDS:
+        out = F.when(aqi >= lowest, F.lit(lowest)).otherwise(out)
+    return out
+
+
+def category_days_by_year(final: DataFrame) -> DataFrame:
+    """Per year and AQI band of the index, the measured area-days and their share of the year.
+
+    Bands come from the index, not the delivered label, so the table does not
+    depend on label quality.  A negative index has no band and is kept as a
+    null band rather than dropped.  The share is a window over the year's at
+    most seven result rows.
+    """
+    measured = final.where(F.col("date").isNotNull() & F.col("aqi").isNotNull())
+    per_band = measured.groupBy(cal.year(F.col("date")).alias("year"), band_floor(F.col("aqi")).alias("band_floor")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_days"))
+    year_total = F.sum("n_days").over(Window.partitionBy("year"))
+    return per_band.select(
+        "year", expected_category(F.col("band_floor")).alias("band"), "band_floor", "n_days",
+        (F.col("n_days") / year_total).alias("share"))
+
+
 def category_consistency(final: DataFrame) -> DataFrame:
     """Readings whose delivered category is not their index's band.
 

@@ -195,6 +195,22 @@ SELECT cbsa_code, month, ['J','F','M','A','M','J','J','A','S','O','N','D'][month
 FROM m
 """
 
+CATEGORY_DAYS_BY_YEAR = f"""
+WITH {FINAL_CTES},
+b AS (
+  SELECT year(date)::INTEGER AS year,
+         CASE WHEN aqi >= 301 THEN 301 WHEN aqi >= 201 THEN 201 WHEN aqi >= 151 THEN 151
+              WHEN aqi >= 101 THEN 101 WHEN aqi >= 51 THEN 51 WHEN aqi >= 0 THEN 0 END AS band_floor,
+         count(*)::BIGINT AS n_days
+  FROM final WHERE date IS NOT NULL AND aqi IS NOT NULL GROUP BY 1, 2
+)
+SELECT year,
+       CASE band_floor WHEN 0 THEN 'Good' WHEN 51 THEN 'Moderate' WHEN 101 THEN 'Unhealthy for Sensitive Groups'
+            WHEN 151 THEN 'Unhealthy' WHEN 201 THEN 'Very Unhealthy' WHEN 301 THEN 'Hazardous' END AS band,
+       band_floor, n_days, n_days::DOUBLE / sum(n_days) OVER (PARTITION BY year) AS share
+FROM b
+"""
+
 SOURCE_CATEGORY_DRIFT = f"""
 WITH {FINAL_CTES},
 labelled AS (

@@ -409,6 +409,11 @@ def seasonal_pattern_by_area(spark: SparkSession, folder: str) -> DataFrame:
     return an.seasonal_pattern_by_area(Pipeline(spark, folder).final_rows)
 
 
+def category_days_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured area-days per year and AQI band of the index, with their share of the year."""
+    return an.category_days_by_year(Pipeline(spark, folder).final_rows)
+
+
 def live_vs_extract_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Area-days held by both an accepted live answer and the yearly extracts, with both values."""
     p = Pipeline(spark, folder)

@@ -112,6 +112,26 @@ def test_seasonal_by_area_matches_brute_force(spark):
         assert r["complete"] == (len({mm for cc, mm, _ in kept if cc == c}) == 12)
 
 
+def test_category_days_by_year_matches_brute_force(spark):
+    values = [0, 50, 51, 100, 101, 150, 151, 200, 201, 300, 301, 500, -3, None]
+    rows = [(1, D(2010, 1, 1 + i), a, None) for i, a in enumerate(values)]
+    rows += [(2, D(2011, 5, 1), 42, None), (2, D(2011, 5, 2), 42, None), (3, None, 42, None)]
+    got = {(r["year"], r["band_floor"]): r for r in an.category_days_by_year(obs(spark, rows)).collect()}
+    floors = [0, 51, 101, 151, 201, 301]
+    names = ["Good", "Moderate", "Unhealthy for Sensitive Groups", "Unhealthy", "Very Unhealthy", "Hazardous"]
+
+    def floor_of(a):
+        return max((f for f in floors if a >= f), default=None)
+
+    measured = [(d.year, floor_of(a)) for _, d, a, _ in rows if d is not None and a is not None]
+    assert set(got) == set(measured)
+    for (year, floor), r in got.items():
+        n = sum(1 for m in measured if m == (year, floor))
+        assert r["n_days"] == n
+        assert math.isclose(r["share"], n / sum(1 for y, _ in measured if y == year))
+        assert r["band"] == (None if floor is None else names[floors.index(floor)])
+
+
 def test_box_whiskers_stay_outside_box(spark):
     values = [1, 2, 3, 4, 100]
     df = obs(spark, [(1, D(1995, 1, i + 1), v, None) for i, v in enumerate(values)])
