@@ -311,6 +311,22 @@ def category_days_by_year(final: DataFrame) -> DataFrame:
         (F.col("n_days") / year_total).alias("share"))
 
 
+def worst_days_by_year(final: DataFrame, k: int = 10) -> DataFrame:
+    """Per year, the area-days with the ``k`` highest indexes, ties at the cut all kept.
+
+    ``rank() <= k`` over the year plans as a window group limit that also runs
+    inside each map task, so a year holding most of the rows ships at most its
+    top candidates per task to the shuffle, never the whole year.
+    """
+    measured = final.where(F.col("date").isNotNull() & F.col("aqi").isNotNull())
+    worst_first = Window.partitionBy("year").orderBy(F.col("aqi").desc())
+    ranked = measured.select(
+        cal.year(F.col("date")).alias("year"), "cbsa_code", "date", "aqi", "category", "defining_parameter")
+    ranked = ranked.withColumn("rank", F.rank().over(worst_first))
+    return ranked.where(F.col("rank") <= k).select(
+        "year", "rank", "cbsa_code", "date", "aqi", "category", "defining_parameter")
+
+
 def category_consistency(final: DataFrame) -> DataFrame:
     """Readings whose delivered category is not their index's band.
 

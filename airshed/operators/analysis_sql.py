@@ -211,6 +211,16 @@ SELECT year,
 FROM b
 """
 
+WORST_DAYS_BY_YEAR = f"""
+WITH {FINAL_CTES},
+r AS (
+  SELECT year(date)::INTEGER AS year, rank() OVER (PARTITION BY year(date) ORDER BY aqi DESC)::INTEGER AS rank,
+         cbsa_code, date, aqi, category, defining_parameter
+  FROM final WHERE date IS NOT NULL AND aqi IS NOT NULL
+)
+SELECT * FROM r WHERE rank <= 10
+"""
+
 SOURCE_CATEGORY_DRIFT = f"""
 WITH {FINAL_CTES},
 labelled AS (

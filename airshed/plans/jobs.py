@@ -414,6 +414,11 @@ def category_days_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return an.category_days_by_year(Pipeline(spark, folder).final_rows)
 
 
+def worst_days_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-index area-days of each year, ties at the cut kept."""
+    return an.worst_days_by_year(Pipeline(spark, folder).final_rows)
+
+
 def live_vs_extract_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Area-days held by both an accepted live answer and the yearly extracts, with both values."""
     p = Pipeline(spark, folder)

@@ -132,6 +132,21 @@ def test_category_days_by_year_matches_brute_force(spark):
         assert r["band"] == (None if floor is None else names[floors.index(floor)])
 
 
+def test_worst_days_keep_ties_at_the_cut(spark):
+    values = [90, 90, 80, 80, 80, 70, 5, 300, 300, 60, 60, 60, None]
+    rows = [(1 + i % 3, D(2015, 1 + i % 12, 1 + i), a, None) for i, a in enumerate(values)]
+    rows += [(4, D(2016, 3, 3), 12, None), (5, None, 400, None)]
+    got = an.worst_days_by_year(obs(spark, rows), k=3).collect()
+    measured = [(d.year, c, d, a) for c, d, a, _ in rows if d is not None and a is not None]
+    expected = set()
+    for year, c, d, a in measured:
+        rank = 1 + sum(1 for y, _, _, b in measured if y == year and b > a)
+        if rank <= 3:
+            expected.add((year, rank, c, d, a))
+    assert {(r["year"], r["rank"], r["cbsa_code"], r["date"], r["aqi"]) for r in got} == expected
+    assert len(got) == len(expected)
+
+
 def test_box_whiskers_stay_outside_box(spark):
     values = [1, 2, 3, 4, 100]
     df = obs(spark, [(1, D(1995, 1, i + 1), v, None) for i, v in enumerate(values)])
