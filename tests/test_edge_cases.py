@@ -443,6 +443,40 @@ def test_keep_last_matches_brute_force_under_repartitioning(spark, rows):
         assert got == want
 
 
+_CODES = hs.sampled_from([10, 20, None])
+_DAYS = hs.sampled_from([D(2025, 11, 1), D(2025, 11, 2), None])
+
+
+@settings(max_examples=15, deadline=None)
+@given(hs.lists(hs.tuples(_CODES, _DAYS, hs.integers(0, 300)), min_size=1, max_size=30),
+       hs.dictionaries(hs.tuples(_CODES, _DAYS), hs.integers(0, 300), max_size=6))
+def test_upsert_matches_brute_force_and_is_idempotent(spark, base_rows, live_rows):
+    def observations(rows):
+        return [(c, d, a, *[None] * 11) for c, d, a in rows]
+
+    history = spark.createDataFrame(
+        [(i, *r) for i, r in enumerate(observations(base_rows))], S.HISTORY)
+    no_extracts = spark.createDataFrame([], con.annual_with_location(
+        spark.createDataFrame([], S.ANNUAL), spark.createDataFrame([], S.AREA)).schema)
+    live = spark.createDataFrame(observations([(c, d, a) for (c, d), a in live_rows.items()]), S.OBSERVATION)
+    want = {}
+    for c, d, a in base_rows:
+        want[(c, d)] = a
+    want.update(live_rows)
+
+    for parts in (1, 3):
+        got = ref.upsert(con.spliced_rows(history.repartition(parts), no_extracts), live).collect()
+        assert len(got) == len(want)
+        assert {(r["cbsa_code"], r["date"]): r["aqi"] for r in got} == want
+        assert {(r["cbsa_code"], r["date"]) for r in got if r["__live"]} == set(live_rows)
+
+    # The result as the next run's history, upserted with the same live rows, is unchanged.
+    again_history = spark.createDataFrame(
+        [(i, r["cbsa_code"], r["date"], r["aqi"], *[None] * 11) for i, r in enumerate(got)], S.HISTORY)
+    again = ref.upsert(con.spliced_rows(again_history, no_extracts), live).collect()
+    assert {(r["cbsa_code"], r["date"]): r["aqi"] for r in again} == want
+
+
 def _kmeans_pp_cost(x, k, seed, iters=300):
     """Plain k-means++ then Lloyd iterations, in NumPy, returning the final cost."""
     import numpy as np
