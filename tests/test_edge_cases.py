@@ -20,6 +20,7 @@ from airshed.operators import clustering as cl
 from airshed.operators import consolidate as con
 from airshed.operators import refresh as ref
 from airshed.operators.common import number_rows
+from airshed.plans.pipeline import Pipeline
 from airshed.sources import csv_files
 from airshed.streaming import answers as st
 
@@ -477,6 +478,27 @@ def test_upsert_matches_brute_force_and_is_idempotent(spark, base_rows, live_row
     assert {(r["cbsa_code"], r["date"]): r["aqi"] for r in again} == want
 
 
+def _as_multiset(df):
+    def plain(v):
+        return round(v, 9) if isinstance(v, float) else v
+    return sorted((tuple(plain(v) for v in r) for r in df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("operator", [
+    an.yearly_trend, an.seasonal_pattern, an.seasonal_pattern_by_area, an.category_days_by_year,
+    an.worst_days_by_year, an.area_decade_trend, an.area_data_gaps, an.pollutant_mix, an.exceedance_days,
+    an.area_rank_by_year, an.category_transition_days, an.site_coverage_trend, an.category_consistency,
+], ids=lambda f: f.__name__)
+def test_analysis_ignores_partitioning(spark, odd, operator):
+    rows = Pipeline(spark, odd).final_rows.drop("__live")
+    # Rebuilt from local rows so both partitionings read exactly the same input.
+    fixed = spark.createDataFrame(rows.collect(), rows.schema)
+    final = ref.number_by_key(fixed) if operator is an.category_consistency else fixed
+    one = final.coalesce(1)
+    many = final.repartition(5, F.col("date"))
+    assert _as_multiset(operator(one)) == _as_multiset(operator(many))
+
+
 def _kmeans_pp_cost(x, k, seed, iters=300):
     """Plain k-means++ then Lloyd iterations, in NumPy, returning the final cost."""
     import numpy as np
