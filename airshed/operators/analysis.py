@@ -327,6 +327,25 @@ def worst_days_by_year(final: DataFrame, k: int = 10) -> DataFrame:
         "year", "rank", "cbsa_code", "date", "aqi", "category", "defining_parameter")
 
 
+def area_yearly_change(final: DataFrame) -> DataFrame:
+    """Per area and year, the mean of the measured days and its change from the area's previous measured year.
+
+    The previous year is the latest earlier year in which the area has a
+    measured day, so a year without data is skipped rather than compared
+    with nothing.  The lag runs over the aggregated rows, at most one per
+    area and year.
+    """
+    measured = final.where(F.col("cbsa_code").isNotNull() & F.col("date").isNotNull() & F.col("aqi").isNotNull())
+    per_year = measured.groupBy("cbsa_code", cal.year(F.col("date")).alias("year")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_days"), F.avg("aqi").alias("avg_aqi"))
+    by_year = Window.partitionBy("cbsa_code").orderBy("year")
+    steps = per_year.select(
+        "cbsa_code", "year", "n_days", "avg_aqi",
+        F.lag("year").over(by_year).alias("previous_year"),
+        F.lag("avg_aqi").over(by_year).alias("previous_avg_aqi"))
+    return steps.withColumn("change", F.col("avg_aqi") - F.col("previous_avg_aqi"))
+
+
 def category_consistency(final: DataFrame) -> DataFrame:
     """Readings whose delivered category is not their index's band.
 

@@ -221,6 +221,20 @@ r AS (
 SELECT * FROM r WHERE rank <= 10
 """
 
+AREA_YEARLY_CHANGE = f"""
+WITH {FINAL_CTES},
+y AS (
+  SELECT cbsa_code, year(date)::INTEGER AS year, count(*)::BIGINT AS n_days, avg(aqi)::DOUBLE AS avg_aqi
+  FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL AND aqi IS NOT NULL GROUP BY 1, 2
+),
+s AS (
+  SELECT *, lag(year) OVER (PARTITION BY cbsa_code ORDER BY year) AS previous_year,
+         lag(avg_aqi) OVER (PARTITION BY cbsa_code ORDER BY year) AS previous_avg_aqi
+  FROM y
+)
+SELECT cbsa_code, year, n_days, avg_aqi, previous_year, previous_avg_aqi, avg_aqi - previous_avg_aqi AS change FROM s
+"""
+
 SOURCE_CATEGORY_DRIFT = f"""
 WITH {FINAL_CTES},
 labelled AS (

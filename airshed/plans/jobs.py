@@ -419,6 +419,11 @@ def worst_days_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return an.worst_days_by_year(Pipeline(spark, folder).final_rows)
 
 
+def area_yearly_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean measured index per area and year, with the change from the area's previous measured year."""
+    return an.area_yearly_change(Pipeline(spark, folder).final_rows)
+
+
 def live_vs_extract_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Area-days held by both an accepted live answer and the yearly extracts, with both values."""
     p = Pipeline(spark, folder)

@@ -148,6 +148,18 @@ def test_worst_days_keep_ties_at_the_cut(spark):
     assert len(got) == len(expected)
 
 
+def test_area_yearly_change_skips_unmeasured_years(spark):
+    rows = [(1, D(2000, 1, 1), 10, None), (1, D(2000, 6, 1), 20, None), (1, D(2001, 1, 1), None, None),
+            (1, D(2002, 3, 1), 40, None), (2, D(2001, 2, 2), 7, None), (None, D(2001, 1, 1), 99, None),
+            (2, None, 50, None)]
+    got = {(r["cbsa_code"], r["year"]): r for r in an.area_yearly_change(obs(spark, rows)).collect()}
+    assert set(got) == {(1, 2000), (1, 2002), (2, 2001)}
+    assert (got[(1, 2000)]["n_days"], got[(1, 2000)]["avg_aqi"], got[(1, 2000)]["change"]) == (2, 15.0, None)
+    r = got[(1, 2002)]
+    assert (r["previous_year"], r["previous_avg_aqi"], r["change"]) == (2000, 15.0, 25.0)
+    assert got[(2, 2001)]["previous_year"] is None
+
+
 def test_box_whiskers_stay_outside_box(spark):
     values = [1, 2, 3, 4, 100]
     df = obs(spark, [(1, D(1995, 1, i + 1), v, None) for i, v in enumerate(values)])
@@ -488,6 +500,7 @@ def _as_multiset(df):
     an.yearly_trend, an.seasonal_pattern, an.seasonal_pattern_by_area, an.category_days_by_year,
     an.worst_days_by_year, an.area_decade_trend, an.area_data_gaps, an.pollutant_mix, an.exceedance_days,
     an.area_rank_by_year, an.category_transition_days, an.site_coverage_trend, an.category_consistency,
+    an.area_yearly_change,
 ], ids=lambda f: f.__name__)
 def test_analysis_ignores_partitioning(spark, odd, operator):
     rows = Pipeline(spark, odd).final_rows.drop("__live")

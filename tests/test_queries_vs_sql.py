@@ -53,6 +53,7 @@ CASES = {
     "seasonal_pattern_by_area": (jobs.seasonal_pattern_by_area, analysis_sql.SEASONAL_PATTERN_BY_AREA),
     "category_days_by_year": (jobs.category_days_by_year, analysis_sql.CATEGORY_DAYS_BY_YEAR),
     "worst_days_by_year": (jobs.worst_days_by_year, analysis_sql.WORST_DAYS_BY_YEAR),
+    "area_yearly_change": (jobs.area_yearly_change, analysis_sql.AREA_YEARLY_CHANGE),
     "source_category_drift": (jobs.source_category_drift, analysis_sql.SOURCE_CATEGORY_DRIFT),
     "live_vs_extract_overlap": (jobs.live_vs_extract_overlap, refresh_sql.LIVE_VS_EXTRACT_OVERLAP),
     "area_data_gaps": (jobs.area_data_gaps, analysis_sql.AREA_DATA_GAPS),
