@@ -512,6 +512,31 @@ def test_analysis_ignores_partitioning(spark, odd, operator):
     assert _as_multiset(operator(one)) == _as_multiset(operator(many))
 
 
+def _ancestors(lines, i):
+    """The lines of the plan tree above line ``i`` that are its ancestors, nearest first."""
+    def depth(line):
+        return line.find("+-") if "+-" in line else 0
+    out, d = [], depth(lines[i])
+    for line in reversed(lines[:i]):
+        if depth(line) < d:
+            out.append(line)
+            d = depth(line)
+    return out
+
+
+def test_row_picking_limits_groups_before_the_shuffle(spark, smallest):
+    p = Pipeline(spark, smallest)
+    for df in (p.final_rows, an.worst_days_by_year(p.final_rows)):
+        lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and line.rstrip().endswith("Partial")]
+        assert partial
+        for i in partial:
+            # The map-side limit sits below a hash shuffle, which sits below the final limit.
+            above = _ancestors(lines, i)
+            shuffle = next(k for k, line in enumerate(above) if "Exchange hashpartitioning" in line)
+            assert any("WindowGroupLimit" in line and line.rstrip().endswith("Final") for line in above[shuffle:])
+
+
 def _kmeans_pp_cost(x, k, seed, iters=300):
     """Plain k-means++ then Lloyd iterations, in NumPy, returning the final cost."""
     import numpy as np
