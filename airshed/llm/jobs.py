@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import chat, piece_encoding, pieces, quality, token_count
+from . import chat, jaccard_join, piece_encoding, pieces, quality, token_count
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +35,11 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     return chat.conversations(table(spark, folder, "conversations"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.similar_groups(table(spark, folder, "documents"))
+
+
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document, and whether to keep it."""
     judged = quality.judge(table(spark, folder, "documents"))
