@@ -230,3 +230,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     by_key = least.join(whole, "component").select("key", "component_id")
     return members.join(by_key, "key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` but for near copies: of each group the row with the least id stays.
+
+    Rows without an id stay, and so do all rows that repeat a kept id.
+    """
+    groups = similar_groups(docs)
+    copies = groups.where("component_id < doc_id").select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(copies, docs["doc_id"].cast("long") == copies["copy"], "left_anti")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import chat, jaccard_join, piece_encoding, pieces, quality, token_count
+from . import (
+    benchmark_leaks, chat, jaccard_join, page_text, personal_data, piece_encoding, pieces, quality, token_count, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +47,36 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         F.round("quality", 6).alias("quality"))
+
+
+def passages_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of a benchmark item that a document holds."""
+    return benchmark_leaks.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract(table(spark, folder, "pages"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier that the folder's labelled documents teach."""
+    return toxicity.train(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to be toxic."""
+    return toxicity.score(table(spark, folder, "documents"), toxicity_model(spark, folder))
+
+
+def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The places of personal data in every document, with counts per kind of what the base patterns find."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.personal_data(docs, personal_data.train(docs))
+    base = F.filter("spans", lambda s: s["base"])
+    is_a = lambda kind: lambda s: s["kind"] == kind
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter(base, is_a(kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

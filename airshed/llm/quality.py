@@ -113,15 +113,18 @@ def votes() -> list[Column]:
     ]
 
 
-def fit_votes(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> tuple[float, np.ndarray]:
+def fit_votes(
+    patterns: np.ndarray, counts: np.ndarray, start: np.ndarray | None = None, steps: int = 200
+) -> tuple[float, np.ndarray]:
     """Estimate the share of good texts and each rule's reliability from vote patterns and their counts.
 
     Returns the prior log-odds and, per rule, the log-odds that a vote for junk
-    and a vote for good text add.  An abstention adds nothing.  The start takes
-    any vote for junk at its word; a rule never counts as worse than chance,
-    which keeps the two classes from trading places.
+    and a vote for good text add.  An abstention adds nothing.  Unless ``start``
+    says how likely each pattern is good at first, any vote for junk is taken
+    at its word; a rule never counts as worse than chance, which keeps the two
+    classes from trading places.
     """
-    good = np.where((patterns < 0).any(1), 0.1, 0.95)
+    good = np.where((patterns < 0).any(1), 0.1, 0.95) if start is None else start
     prior, weights = 0.0, np.zeros((patterns.shape[1], 2))
     for _ in range(steps):
         share = ((counts * good).sum() + 1) / (counts.sum() + 2)
