@@ -26,7 +26,7 @@ class Remembering(dict):
     Forgetting costs time and changes nothing else.
     """
 
-    def __init__(self, compute: Callable, most: int = 500_000):
+    def __init__(self, compute: Callable, most: int = 150_000):
         super().__init__()
         self.compute, self.most, self.older = compute, most, {}
 
