@@ -29,7 +29,7 @@ OUTCOMES = (SUPERSEDED, ACCEPTED, NO_DATA, REQUEST_FAILED, UNPARSABLE)
 # The AQI value the service uses for "no reading".
 NO_READING = -1
 
-_AQI_LIST = T.ArrayType(T.StructType([T.StructField("AQI", T.IntegerType())]))
+_ELEMENTS = T.ArrayType(T.StringType())
 
 
 def request_failed(status: Column, error: Column) -> Column:
@@ -37,8 +37,14 @@ def request_failed(status: Column, error: Column) -> Column:
 
 
 def array_length(body: Column) -> Column:
-    """Length of the body's JSON array; null when the body is not a JSON array."""
-    return F.json_array_length(body)
+    """Length of the body's JSON array; null when the body is not a JSON array.
+
+    Spark's own function also takes quotes of the wrong kind and ignores what
+    follows the array.  The strict parser refuses the first; the second shows
+    when the body is put in brackets, as it then isn't one element.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(alone & F.try_parse_json(body).isNotNull(), F.json_array_length(body))
 
 
 def first_reading(body: Column) -> Column:
@@ -51,8 +57,8 @@ def first_reading(body: Column) -> Column:
 
 
 def max_valid_aqi(body: Column) -> Column:
-    """Greatest AQI over all elements, ignoring the -1 "no reading" value."""
-    aqis = F.transform(F.from_json(body, _AQI_LIST), lambda r: r["AQI"])
+    """Greatest AQI over all elements, ignoring the -1 "no reading" value and elements without one."""
+    aqis = F.transform(F.from_json(body, _ELEMENTS), lambda r: F.get_json_object(r, "$.AQI").try_cast("int"))
     return F.array_max(F.filter(aqis, lambda a: a != F.lit(NO_READING)))
 
 

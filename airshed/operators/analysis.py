@@ -457,17 +457,19 @@ def exceedance_days(final: DataFrame, threshold: int = 101) -> DataFrame:
 
 
 def area_rank_by_year(final: DataFrame, min_days: int = 183) -> DataFrame:
-    """Per year, areas with at least ``min_days`` measured days ranked by mean index, worst first.
+    """Per year, every area's mean index, and its rank among the ``eligible`` ones, worst first.
 
-    Ties share a rank.  The ranking window runs over the per-(area, year)
+    Eligible are areas with at least ``min_days`` measured days; the others
+    have no rank.  Ties share a rank.  The ranking window runs over the per-(area, year)
     table, one row per area and year, not over the readings.
     """
     dated = final.where(F.col("cbsa_code").isNotNull() & F.col("date").isNotNull())
     per_area = dated.groupBy(cal.year(F.col("date")).alias("year"), "cbsa_code").agg(
         F.count("aqi").cast("long").alias("n_days"), F.avg("aqi").alias("avg_aqi"))
-    eligible = per_area.where(F.col("n_days") >= min_days)
-    worst_first = Window.partitionBy("year").orderBy(F.col("avg_aqi").desc())
-    return eligible.select("year", "cbsa_code", "n_days", "avg_aqi", F.rank().over(worst_first).alias("rank"))
+    judged = per_area.withColumn("eligible", F.col("n_days") >= min_days)
+    worst_first = Window.partitionBy("year", "eligible").orderBy(F.col("avg_aqi").desc())
+    return judged.select(
+        "year", "cbsa_code", "n_days", "avg_aqi", "eligible", F.when(F.col("eligible"), F.rank().over(worst_first)).alias("rank"))
 
 
 def category_transition_days(final: DataFrame) -> DataFrame:

@@ -293,8 +293,9 @@ per_area AS (
   SELECT year(date)::INTEGER AS year, cbsa_code, count(aqi)::BIGINT AS n_days, avg(aqi)::DOUBLE AS avg_aqi
   FROM final WHERE cbsa_code IS NOT NULL AND date IS NOT NULL GROUP BY ALL
 )
-SELECT year, cbsa_code, n_days, avg_aqi, (rank() OVER (PARTITION BY year ORDER BY avg_aqi DESC))::INTEGER AS rank
-FROM per_area WHERE n_days >= 183
+SELECT year, cbsa_code, n_days, avg_aqi, n_days >= 183 AS eligible,
+  CASE WHEN n_days >= 183 THEN rank() OVER (PARTITION BY year, n_days >= 183 ORDER BY avg_aqi DESC) END::INTEGER AS rank
+FROM per_area
 """
 
 CATEGORY_TRANSITION_DAYS = f"""

@@ -30,8 +30,6 @@ FIRST_VALUES = ("population", "density", "lat", "lng")
 FEATURES = ("avg_aqi", "max_aqi", "population", "density")
 Z_FEATURES = tuple(f"z_{c}" for c in FEATURES)
 
-# Lloyd steps after the MLlib fit, at most; each step is one small job.
-_MAX_LLOYD_STEPS = 100
 # Seeded runs fitted at the same time.
 _PARALLEL_FITS = 10
 # Decimal places of the cluster means compared when numbering clusters.
@@ -152,7 +150,7 @@ def kmeans_clusters(features: DataFrame, settings: Clustering = DEFAULT.clusteri
     best = min(runs, key=lambda r: (r[0], r[1]))
     best = (best[0], best[2])
     assigned = best[1].transform(vec).select(key, *Z_FEATURES, F.col("cluster").cast("int"))
-    for _ in range(_MAX_LLOYD_STEPS):
+    while True:  # each step lowers the cost, so the steps come to an end
         means = _means(assigned)
         centres = [m for _, m in means]
         step = assigned.select(key, *Z_FEATURES, F.col("cluster").alias("__old"), _nearest(centres).alias("cluster"))

@@ -251,7 +251,7 @@ def decade_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 def decade_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Readings beyond their decade's whiskers."""
     p = Pipeline(spark, folder)
-    box = an.decade_box_stats(an.decade_value_counts(p.final_rows), p.settings.charts.whisker_reach)
+    box = an.decade_box_stats(an.decade_value_counts(p.stored_rows), p.settings.charts.whisker_reach)
     return an.decade_outliers(p.final, box)
 
 

@@ -18,7 +18,7 @@ from ..operators import clustering as cl
 from ..operators import consolidate as con
 from ..operators import refresh as ref
 from ..operators.common import bounded_broadcast
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, fresh_folder
 from ..settings import DEFAULT, Settings
 from ..sources import tables
 
@@ -86,9 +86,17 @@ class Pipeline:
         """The upserted rows before numbering, with the ``__live`` flag."""
         return ref.upsert(self.spliced, self.live)
 
+    @cached_property
+    def stored_rows(self) -> DataFrame:
+        """``final_rows`` written once to the shared folder, for results that read them more than once."""
+        where = fresh_folder(checkpoint_dir(self.spark), "refreshed")
+        self.final_rows.write.parquet(where)
+        return self.spark.read.parquet(where)
+
     @cached_property
     def final(self) -> DataFrame:
-        return ref.number_by_key(self.final_rows)
+        """The numbered table.  Numbering counts rows before it numbers them, so it reads the stored copy."""
+        return ref.number_by_key(self.stored_rows)
 
     @cached_property
     def grid(self) -> DataFrame:

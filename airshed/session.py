@@ -50,6 +50,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for what must outlive the application, such as a stream's progress.
+
+    Spark gives each application a subfolder of its own for checkpoints, which
+    a restarted one doesn't find again.  So this is the configured folder
+    itself; only a session without the setting uses its own subfolder.
+    """
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return conf or checkpoint_dir(spark)
+
+
 def fresh_folder(parent: str, name: str) -> str:
     """A new, unused folder path under ``parent`` for one run's output.
 

@@ -15,8 +15,8 @@ a plan or a message.
 
 from __future__ import annotations
 
+import http.client
 import os
-import socket
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -54,18 +54,23 @@ class HttpTransport:
             with urllib.request.urlopen(f"{self.url}?{urllib.parse.urlencode(query)}", timeout=self.timeout) as r:
                 return r.status, r.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as exc:
-            return exc.code, exc.read().decode("utf-8", "replace"), None
-        except (TimeoutError, socket.timeout):
-            return None, None, "timeout"
-        except OSError as exc:
-            # Only the class of failure is kept: a message could carry the URL and its key.
-            return None, None, "connection" if isinstance(exc, (ConnectionError, urllib.error.URLError)) else (
-                exc.__class__.__name__)
+            try:
+                return exc.code, exc.read().decode("utf-8", "replace"), None
+            except (OSError, http.client.HTTPException) as broken:
+                return exc.code, None, failure_class(broken)
+        except (OSError, http.client.HTTPException) as exc:
+            return None, None, failure_class(exc)
+
+
+def failure_class(exc: Exception) -> str:
+    """``timeout`` or ``connection``.  Only the class is kept: a message could carry the URL and its key."""
+    reason = exc.reason if isinstance(exc, urllib.error.URLError) else exc
+    return "timeout" if isinstance(reason, TimeoutError) else "connection"
 
 
 def request_params(latitude: float, longitude: float, request_date: str, distance: int) -> dict:
     """The parameters of one request, without the access key."""
-    return {"format": "application/json", "latitude": latitude, "longitude": longitude,
+    return {"format": "json", "latitude": latitude, "longitude": longitude,
             "date": request_date, "distance": distance}
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions import answers as A
-from ..session import checkpoint_dir
+from ..session import shared_folder
 
 ANSWER_FIELDS = ("request_id", "status", "body", "error", "fetched_at")
 LATEST_COLUMNS = ("cbsa_code", "date", *ANSWER_FIELDS, "n_answers")
@@ -45,9 +45,18 @@ def answer_stream(spark: SparkSession, path: str, files_per_batch: int | None =
 
 
 def stream_folder(spark: SparkSession, source: str, name: str) -> str:
-    """The shared folder holding one stream's checkpoint and output for one source."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_dir(spark), "streams", f"{name}-{tag}")
+    """The shared folder holding one stream's checkpoint and output for one source.
+
+    A restarted application finds it again and goes on from there.  A file
+    stream never reads a file twice, so a source that is one file counts as a
+    new source once that file is replaced.
+    """
+    # Only the listing is read, not the content.
+    files = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length").limit(2).collect()
+    alone = len(files) == 1 and os.path.basename(files[0]["path"]) == os.path.basename(source).replace("[", "").replace("]", "")
+    identity = f"{source} {files[0]['modificationTime']} {files[0]['length']}" if alone else source
+    tag = hashlib.sha1(identity.encode()).hexdigest()[:16]
+    return os.path.join(shared_folder(spark), "streams", f"{name}-{tag}")
 
 
 _COMMITS = "_commits"

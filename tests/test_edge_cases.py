@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as hs
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airshed import schema as S
 from airshed.functions import answers as A
@@ -596,3 +597,25 @@ def test_stream_late_old_answer_and_withdrawal(spark):
     areas = spark.createDataFrame([(10, "A", "XX", "X", 1.0, 2.0, None, None, None)], S.AREA)
     live = ans.live_observations(ans.judge(st.read_latest(spark, st.run_latest_answers(spark, source))), areas)
     assert [(r["date"].day, r["aqi"]) for r in live.collect()] == [(1, 40)]
+
+
+@pytest.mark.parametrize("body, n, most", [
+    ('[{"AQI": 4}, 7, {"AQI": 9}, {"AQI": -1}]', 4, 9),
+    ('[{"AQI": 4}] trailing', None, 4),
+    ("[{'AQI': 4}]", None, 4),
+    ('[{"AQI": 4}], [1]', None, 4),
+    ("[]", 0, None), ("", None, None), ('{"AQI": 4}', None, None), (None, None, None),
+])
+def test_only_a_json_array_counts(spark, body, n, most):
+    row = spark.createDataFrame([(body,)], "body string").select(
+        A.array_length(F.col("body")), A.max_valid_aqi(F.col("body"))).first()
+    assert row[0] == n and (n is None or row[1] == most)
+
+
+def test_snapshot_text_that_means_missing_and_bad_dates(spark):
+    """Made-up cells."""
+    rows = spark.createDataFrame([("NA", "2020-01-02"), ("NaN", "2020-01-02 00:00:00"), ("Ozone", None)], "a string, d string")
+    read = rows.select(csv_files.cast_text("a", T.StringType()), csv_files.cast_text("d", T.DateType())).collect()
+    assert [tuple(r) for r in read] == [(None, D(2020, 1, 2)), (None, D(2020, 1, 2)), ("Ozone", None)]
+    with pytest.raises(Exception, match="2020-01-0215"):
+        spark.createDataFrame([("2020-01-0215",)], "d string").select(csv_files.cast_text("d", T.DateType())).collect()

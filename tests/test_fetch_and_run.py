@@ -1,10 +1,14 @@
 """The executor-side fetch with a made-up transport, and the whole run's outputs."""
 
 import datetime as dt
+import http.client
 import os
 import sys
 import tempfile
+import urllib.error
+import urllib.request
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -58,7 +62,7 @@ def test_fetch_asks_once_per_grid_row_and_stores_answers(spark):
 
 def test_request_params_carry_no_key():
     params = live_service.request_params(1.5, -2.5, "2025-11-01T00-0000", 25)
-    assert params == {"format": "application/json", "latitude": 1.5, "longitude": -2.5,
+    assert params == {"format": "json", "latitude": 1.5, "longitude": -2.5,
                       "date": "2025-11-01T00-0000", "distance": 25}
 
 
@@ -102,3 +106,18 @@ def test_full_run_writes_every_output(spark, smallest):
     summary = spark.read.parquet(manifest["load_summary"]["path"]).first()
     assert summary["final_rows"] == manifest["final_table"]["n_rows"]
     assert summary["latest_date"] <= dt.date(2025, 12, 11)
+
+
+@pytest.mark.parametrize("raised, wanted", [
+    (http.client.IncompleteRead(b"x"), "connection"),
+    (http.client.BadStatusLine("?"), "connection"),
+    (urllib.error.URLError(TimeoutError()), "timeout"),
+    (TimeoutError(), "timeout"),
+    (ConnectionResetError(), "connection"),
+])
+def test_a_broken_reply_is_an_answer_with_its_failure(monkeypatch, raised, wanted):
+    def fail(*_, **__):
+        raise raised
+
+    monkeypatch.setattr(urllib.request, "urlopen", fail)
+    assert live_service.HttpTransport("http://service.example", "NO_KEY")(1, {}) == (None, None, wanted)
