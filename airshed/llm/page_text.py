@@ -3,13 +3,16 @@
 The pages of one host are laid over each other as one tree.  Entropy tells how
 much each place of the tree varies, in its look (the elements under it) and in
 its text: an article differs on every page, a menu or notice hardly does.  A
-place's importance joins that with what the markup itself declares: declared
+text is judged by its place and by how many pages have the same text there, so
+one that a few pages share stays, and a notice among an article's paragraphs
+goes.  Its importance joins that with what the markup itself declares: declared
 furniture always goes, a declared article always stays, and for all other
-places the tree decides.
+texts the tree decides.  Pages of one host with the same texts count as one, as
+copies don't tell what is furniture.
 
 Nulls and odd rows: a page without html has an empty text; a page whose address
-is null or has no host belongs to the nameless site; a page alone on its site
-loses only declared furniture; repeated rows are extracted row by row; an empty
+is null or has no host belongs to the nameless site; a page alone on its site,
+or there with its copies only, loses only declared furniture; repeated rows are extracted row by row; an empty
 table gives an empty result.
 """
 
@@ -22,12 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, fresh_folder
-from .page_tree import PageTree, number
+from .page_tree import PLAIN, PageTree, number
 from .url_filter import host_and_path
 
-#: Weight of the declared part in a place's importance; the tree has the rest.
+#: Weight of the declared part in a text's importance; the tree has the rest.
 DECLARED = 0.6
-#: Places of less importance are removed.
+#: Texts of less importance are removed.
 LEAST_IMPORTANCE = 0.5
 
 _BLOCK = pa.struct([("place", pa.int64()), ("part", pa.float32()), ("text", pa.string()), ("trait", pa.int64())])
@@ -53,22 +56,30 @@ def parsed(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
                            "looks array<struct<place: long, trait: long>>")
 
 
-def site_trees(pages: DataFrame) -> DataFrame:
-    """``site``, ``place``, ``n_pages`` and ``variety`` for pages as ``parsed`` gives them.
+def repeated_texts(pages: DataFrame) -> DataFrame:
+    """``site``, ``place``, ``trait`` and ``variety`` of undeclared texts that several pages of a site have at one place.
 
-    Variety is 1 where no two pages agree and 0 where all do: the mean entropy
-    of looks and texts, in units of the largest that so many pages can have.
+    Variety is 1 where no two pages agree and 0 where all do: the mean of the
+    text's own and its place's.  A place's is the entropy of its texts, in units
+    of the largest that so many pages can have, and where elements stand under
+    it, the mean of that and the entropy of its looks.
     """
-    texts = F.array_distinct(F.transform("blocks", lambda b: F.struct(b["place"].alias("place"), b["trait"].alias("trait"))))
-    traits = pages.select("site", F.lit(True).alias("look"), F.inline("looks")).unionByName(
-        pages.select("site", F.lit(False).alias("look"), F.inline(texts)))
-    counts = traits.groupBy("site", "place", "look", "trait").agg(F.count("*").alias("n"))
-    merged = counts.groupBy("site", "place").agg(
+    texts = F.array_distinct(F.transform("blocks", lambda b: F.struct(
+        b["place"].alias("place"), b["trait"].alias("trait"), (b["part"] == PLAIN).alias("undeclared"))))
+    once = pages.select("site", "looks", texts.alias("texts")).withColumn("copy", F.xxhash64("texts")).dropDuplicates(["site", "copy"])
+    traits = once.select("site", F.lit(True).alias("look"), F.inline("looks"), F.lit(False).alias("undeclared")).unionByName(
+        once.select("site", F.lit(False).alias("look"), F.inline("texts")))
+    counts = traits.groupBy("site", "place", "look", "trait").agg(F.count("*").alias("n"), F.bool_or("undeclared").alias("undeclared"))
+    places = counts.groupBy("site", "place").agg(
         F.sum(F.when(F.col("look"), F.col("n"))).alias("n_pages"),
+        F.bool_or(F.col("look") & (F.col("trait") != 0)).alias("has_elements"),
+        F.bool_or("undeclared").alias("any_undeclared"),
         *[F.expr(f"sum(if({which} look, n * ln(n), 0)) / sum(if({which} look, n, 0))").alias(name)
-          for which, name in (("", "same_look"), ("not", "same_text"))])
-    same = (F.col("same_look") + F.col("same_text")) / 2 / F.log("n_pages")
-    return merged.select("site", "place", "n_pages", F.when(F.col("n_pages") == 1, 1.0).otherwise(1 - same).alias("variety"))
+          for which, name in (("", "same_look"), ("not", "same_text"))]).where("any_undeclared and n_pages > 1")
+    same_place = F.when(F.col("has_elements"), (F.col("same_look") + F.col("same_text")) / 2).otherwise(F.col("same_text"))
+    same = (same_place + F.log("n")) / 2 / F.log("n_pages")
+    repeated = counts.where(~F.col("look") & F.col("undeclared") & (F.col("n") > 1))
+    return repeated.join(places.drop("any_undeclared"), ["site", "place"]).select("site", "place", "trait", (1 - same).alias("variety"))
 
 
 def importance(part: Column, variety: Column) -> Column:
@@ -78,20 +89,21 @@ def importance(part: Column, variety: Column) -> Column:
 def extract(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     """``text``, the main text, and ``n_chars``, its length, for each page's id and ``url``.
 
-    Pages are parsed once; their blocks and the dull places of each site go to
-    the shared folder.  Dull places are few, whatever a site's size, and once
-    they are stored Spark knows how large they are when it brings them to the
-    pages.
+    Pages are parsed once; their blocks and the dull texts of each site go to
+    the shared folder.  Dull texts are few beside a site's pages, as each stands
+    on many, and once they are stored Spark knows how large they are when it
+    brings them to the pages.
     """
     spark = pages.sparkSession
     where = fresh_folder(checkpoint_dir(spark), "pages")
     parsed(pages, id_col).write.option("compression", "zstd").parquet(f"{where}/blocks")
     blocks = spark.read.parquet(f"{where}/blocks")
-    # Without a declared part a place counts half; declared places need no tree.
-    dull = site_trees(blocks).where(importance(F.lit(0.5), F.col("variety")) < LEAST_IMPORTANCE)
-    dull.groupBy("site").agg(F.map_from_entries(F.collect_list(F.struct("place", "variety"))).alias("dull")).write.parquet(f"{where}/dull")
+    # Declared texts need no tree.
+    dull = repeated_texts(blocks).where(importance(F.lit(PLAIN), F.col("variety")) < LEAST_IMPORTANCE)
+    entry = F.struct(F.xxhash64("place", "trait"), "variety")
+    dull.groupBy("site").agg(F.map_from_entries(F.collect_list(entry)).alias("dull")).write.parquet(f"{where}/dull")
     placed = blocks.join(spark.read.parquet(f"{where}/dull"), "site", "left")
-    variety = lambda b: F.coalesce(F.try_element_at("dull", b["place"]), F.lit(1.0))
+    variety = lambda b: F.coalesce(F.try_element_at("dull", F.xxhash64(b["place"], b["trait"])), F.lit(1.0))
     kept = F.filter("blocks", lambda b: importance(b["part"], variety(b)) >= LEAST_IMPORTANCE)
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return placed.select(F.col("id").alias(id_col), "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -31,6 +31,21 @@ def test_unmarked_furniture_goes_by_what_the_site_repeats(spark):
     assert extracted(spark, rows) == {k: f"{prose(k, 30)}\n{prose(k + 50, 20)}" for k in range(20)}
 
 
+def test_copied_pages_and_shared_paragraphs_keep_their_text(spark):
+    """Half of the pages are copies, two share a paragraph, and a notice stands among the paragraphs of all."""
+    body = lambda k: [prose(100 * k + n, 20) for n in range(4)] + [prose(9_000 if k in (3, 4) else 100 * k + 5, 20)]
+    page = lambda k: "<div class=top>Home News</div><div class=body>" + "".join(f"<p>{t}</p>" for t in [*body(k), "All rights reserved"]) + "</div>"
+    which = [*range(50), *[7] * 40, *range(10)]
+    rows = [(n, "https://site.example/p", page(k), None) for n, k in enumerate(which)]
+    assert extracted(spark, rows) == {n: "\n".join(body(k)) for n, k in enumerate(which)}
+
+
+@pytest.mark.parametrize("n_pages", [2, 6, 22, 26])
+def test_plain_paragraphs_stay_whatever_the_number_of_pages(spark, n_pages):
+    rows = [(k, "https://site.example/p", f"<p>{prose(k, 30)}</p>", None) for k in range(n_pages)]
+    assert extracted(spark, rows) == {k: prose(k, 30) for k in range(n_pages)}
+
+
 def test_odd_pages(spark):
     rows = [(0, None, None, None), (1, "no address", "", ""), (2, "http://a.example", "<article>same</article>", None),
             (2, "http://a.example", "<article>same</article>", None), (3, "http://b.example", "plain " * 50_000, None)]
