@@ -27,6 +27,8 @@ FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsored sponsor promo nav navbar navigation menu breadcrumb breadcrumbs "
     "footer sidebar comment comments disqus cookie cookies consent notice notices banner newsletter subscribe signup login "
     "related share sharing social popup modal".split())
+#: Elements whose ids are often made from a title.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 #: An element that starts closes the nearest open one of these, unless a container lies between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = frozenset("ul ol dl table body article main section div".split())
@@ -64,7 +66,10 @@ def _labels(tag: str, attributes: str) -> int:
 def part_of(tag: str, attributes: str, around: float) -> float:
     """What an element declares itself to be, inside something of the part ``around``."""
     given = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in NAMING.finditer(attributes)}
-    words = set(re.split(r"[^a-z]+", f"{given.get('class', '')} {given.get('id', '')}"))
+    classes, own_id = given.get("class", ""), given.get("id", "")
+    # Of an article, all in it, and ids made from titles, only whole names count: "market-share" is no share button.
+    in_parts = "" if around == MAIN or tag == "article" else classes if tag in TITLED else f"{classes} {own_id}"
+    words = {*classes.split(), *own_id.split(), *re.split(r"[^a-z]+", in_parts)}
     if around == FURNITURE or tag in FURNITURE_TAGS or given.get("role") in FURNITURE_ROLES:
         return FURNITURE
     if words & FURNITURE_WORDS and tag not in ("html", "body", "main"):

@@ -15,6 +15,8 @@ def extracted(spark, rows):
     ("<article><h1>A &amp; B</h1><p>one\n two<br>three<p><b>four</b>, five</article><footer>no</footer>", "A & B\none two three\nfour, five"),
     ("<script>var t='</p>';</script><style>p{}</style><!-- <p>no</p> --><p>yes", "yes"),
     ("<main><header>Title</header><p>x</p><form>no<p>no</form><div class='ad'>no</div><section id=comments>no</section></main><p>no", "Title\nx"),
+    ("<article class=ad-hoc><h2 id=market-share>Market</h2><section id='social-impact'><p class=menu-prices>x</section><div class='box share'>no</div></article>", "Market\nx"),
+    ("<h2 id=market-share>Market</h2><section id=social-impact>x</section><div id=site-menu>no</div><section class=related-posts>no</section>", "Market\nx"),
     ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "a\nb\nc\nd"),
     ("1 < 2 and <p title='>'>3 &gt; 2</p> &#x41;&eacute;", "1 < 2 and\n3 > 2\nAé"),
     ("", ""),
