@@ -28,14 +28,15 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 from . import words as W
 
-#: Characters of a passage, and between the starts of two.
-PASSAGE, STEP = 80, 40
+#: Characters of a passage, and between the starts of two.  Wherever an excerpt begins, a passage begins within half a step,
+#: so most of the edit budget is left for real edits.
+PASSAGE, STEP = 80, 4
 #: Characters for each edit that a passage may differ by.
 CHARS_PER_EDIT = 13
 GRAM = 10
 LEAST_CHARS = 40
 #: Characters of all items that are compared at once.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 400_000
 
 _FOLD = np.where(W.NOT_SPACE, W.LOWER, 32).astype(np.uint8)
 
@@ -163,7 +164,9 @@ def leaks(
 ) -> DataFrame:
     """One row per stretch of an item in a document: both ids, ``start`` and ``end`` in characters, and ``edits``.
 
-    ``edits`` is the largest number of any passage of the stretch.
+    ``edits`` is the largest number of any passage of the stretch.  Where a
+    document holds only part of an item, passages that reach a little beyond
+    that part count too, and what they miss counts as edits.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)

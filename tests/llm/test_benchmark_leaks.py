@@ -25,6 +25,17 @@ def test_whole_and_edited_passages_are_found(spark):
     assert found(documents(spark, texts), items(spark, [*passages, None, "", "too short"])) == wanted
 
 
+def test_excerpts_are_found_wherever_they_begin(spark):
+    """A few characters of every other excerpt are changed for the test."""
+    passage, texts = prose(7, 60), []
+    for start in range(len(passage) - 79):
+        excerpt = list(passage[start: start + 80])
+        if start % 2:
+            excerpt[20] = excerpt[40] = excerpt[60] = "q"
+        texts.append(f"{prose(start, 20)} {''.join(excerpt)} {prose(start + 50, 20)}")
+    assert found(documents(spark, texts), items(spark, [passage])) == {(k, 0) for k in range(len(texts))}
+
+
 def test_places_count_characters(spark):
     passage = prose(7, 40)
     row = benchmark_leaks.leaks(documents(spark, [None, f"éé {passage} end"]), items(spark, [passage])).first()
