@@ -37,6 +37,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 
+_AT = re.compile(r"[(\[]at[)\]]", re.I)
+
 #: Narrower or looser forms than the base patterns.
 CANDIDATES = {
     "email": re.compile(
@@ -100,7 +102,7 @@ def base_spans(text: str) -> list[Span]:
 
 def candidates(text: str, taken: list[Span]) -> Iterator[Span]:
     """Candidates of every kind that overlap neither a taken span nor each other."""
-    loose = "(at)" in text or "[at]" in text
+    loose = _AT.search(text)
     if not loose and not _DIGIT.search(text):
         return
     taken = sorted((s.start, s.end) for s in taken)

@@ -30,6 +30,12 @@ def test_check_digit():
     assert P.luhn("4111111111111111") and not P.luhn("4111111111111112")
 
 
+def test_written_out_addresses_are_candidates_in_any_case():
+    """Made-up addresses."""
+    for address in ("anna (at) example (dot) com", "anna (AT) example (DOT) com", "ANNA[At]EXAMPLE.COM"):
+        assert [tuple(s) for s in P.candidates(f"write to {address}", [])] == [("email", 9, 9 + len(address), False)]
+
+
 def test_the_model_adds_what_the_patterns_run_together(spark):
     """Made-up numbers side by side, which the base patterns take for one and drop."""
     text = "ring +1 (555) 555-0100 4111111111111111 or write to jo@mail.example.com, 1999-2001, version 10 20 30"
