@@ -74,26 +74,31 @@ def request_params(latitude: float, longitude: float, request_date: str, distanc
             "date": request_date, "distance": distance}
 
 
+def ask(requests: pd.DataFrame, transport: Transport, distance: int) -> pd.DataFrame:
+    """The answer to each request, asked one at a time."""
+    out = {"cbsa_code": [], "date": [], "status": [], "body": [], "error": []}
+    for row in requests.itertuples(index=False):
+        status, body, error = transport(
+            row.cbsa_code, request_params(row.latitude, row.longitude, row.request_date, distance))
+        out["cbsa_code"].append(row.cbsa_code)
+        out["date"].append(row.date)
+        out["status"].append(status)
+        out["body"].append(body)
+        out["error"].append(error)
+    return pd.DataFrame(out).astype({"status": "Int32", "cbsa_code": "Int32"})
+
+
 def fetch_answers(grid: DataFrame, transport: Transport, window: LiveWindow = DEFAULT.live) -> DataFrame:
     """One answer per grid row: (cbsa_code, date, status, body, error) as the service gave it."""
     distance = window.distance_miles
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {"cbsa_code": [], "date": [], "status": [], "body": [], "error": []}
-            for row in pdf.itertuples(index=False):
-                status, body, error = transport(
-                    row.cbsa_code, request_params(row.latitude, row.longitude, row.request_date, distance))
-                out["cbsa_code"].append(row.cbsa_code)
-                out["date"].append(row.date)
-                out["status"].append(status)
-                out["body"].append(body)
-                out["error"].append(error)
-            yield pd.DataFrame(out).astype({"status": "Int32", "cbsa_code": "Int32"})
+    def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for requests in batches:
+            yield ask(requests, transport, distance)
 
     ship_package(grid.sparkSession)
     requests = grid.select("cbsa_code", "date", "latitude", "longitude", "request_date")
-    return requests.repartition(window.max_concurrent_requests).mapInPandas(ask, ANSWER)
+    return requests.repartition(window.max_concurrent_requests).mapInPandas(ask_all, ANSWER)
 
 
 def store_answers(spark: SparkSession, answers: DataFrame, path: str) -> DataFrame:
