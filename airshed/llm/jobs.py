@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from . import (
-    benchmark_leaks, chat, jaccard_join, page_text, personal_data, piece_encoding, pieces, quality, token_count, toxicity)
+    benchmark_leaks, chat, jaccard_join, page_text, personal_data, piece_encoding, pieces, quality, quality_classifier,
+    token_alignment, token_count, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +22,12 @@ def piece_model() -> bytes:
     return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def byte_level_model() -> str:
+    """The byte-level merge vocabulary, from the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return piece_encoding.round_trip(table(spark, folder, "documents"), piece_model())
@@ -49,6 +56,17 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.round("quality", 6).alias("quality"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to be good text, as the folder's labels teach it."""
+    docs = table(spark, folder, "documents")
+    return quality_classifier.score(docs, quality_classifier.train(docs, table(spark, folder, "labels")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.alignment(table(spark, folder, "documents"), byte_level_model(), piece_model())
+
+
 def passages_found(spark: SparkSession, folder: str) -> DataFrame:
     """Every stretch of a benchmark item that a document holds."""
     return benchmark_leaks.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
