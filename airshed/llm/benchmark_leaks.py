@@ -7,12 +7,19 @@ q-grams are counted in overlapping diagonal bands, regions with fewer than the
 edit budget allows are dropped, and the rest are verified by an alignment that
 stays in the band.  Case and the kind of white space don't count.
 
+Table rulings and other short patterns said over and over count as if they were
+``RUN`` characters long, on both sides, so their length doesn't matter.
+
 Every document is compared with every item.  Items are taken in blocks of
-bounded size, so memory doesn't grow with the benchmark.
+bounded size, and shared q-grams in slices of bounded size, so memory grows
+neither with the benchmark nor with repetitive text.
+
+An item of fewer than ``LEAST_CHARS`` characters is found where it stands
+exactly and between other words.  Such a find can be chance, so it doesn't cost
+a document its place in ``without_leaks``.
 
-Nulls and odd rows: a null or short text holds nothing; an item that is null or
-has fewer than ``LEAST_CHARS`` characters names nothing in particular and is
-never found; null ids pass through; a repeated document or item has its rows as
+Nulls and odd rows: a null text holds nothing; a null or blank item is never
+found; null ids pass through; a repeated document or item has its rows as
 often; an empty table on either side gives an empty result.
 """
 
@@ -38,6 +45,11 @@ LEAST_CHARS = 40
 #: Characters of all items that are compared at once.
 BLOCK_CHARS = 400_000
 
+#: Shared q-grams that are counted at once, and regions that are aligned at once.
+HITS_AT_ONCE, REGIONS_AT_ONCE = 1_000_000, 50_000
+#: A pattern of up to ``PERIOD`` characters that goes on for longer than this is cut to this length.
+RUN, PERIOD = 32, 4
+
 _FOLD = np.where(W.NOT_SPACE, W.LOWER, 32).astype(np.uint8)
 
 
@@ -46,11 +58,28 @@ def characters(data: np.ndarray) -> np.ndarray:
     return np.frombuffer(_FOLD[data].tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
 
 
-def gram_hashes(codes: np.ndarray) -> np.ndarray:
+def without_long_runs(codes: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Places of the characters that are left when long repetitions within a text are cut."""
+    dropped = np.zeros(len(codes), bool)
+    for period in range(1, PERIOD + 1):
+        same = codes[period:] == codes[:-period]
+        # A long run shows at three places near some multiple of 16; most texts have none and are done.
+        at = np.arange(0, max(len(same) - 12, 0), 16)
+        if not (same[at] & same[at + 5] & same[at + 11]).any():
+            continue
+        starts = borders[:-1, None] + np.arange(period) - period
+        same[starts[(starts >= 0) & (starts < len(same))]] = False
+        place = np.arange(len(same))
+        since = place - np.maximum.accumulate(np.where(same, -1, place))
+        dropped[period:] |= since > RUN - period
+    return np.flatnonzero(~dropped)
+
+
+def gram_hashes(codes: np.ndarray, size: int = GRAM) -> np.ndarray:
     """A hash of the q-gram at each character that has one."""
-    if len(codes) < GRAM:
+    if len(codes) < size:
         return np.zeros(0, np.uint64)
-    return W.Hasher(codes).of(slice(0, len(codes) - GRAM + 1), slice(GRAM, len(codes) + 1))
+    return W.Hasher(codes).of(slice(0, len(codes) - size + 1), slice(size, len(codes) + 1))
 
 
 class Passages:
@@ -58,13 +87,21 @@ class Passages:
 
     def __init__(self, texts: list[str]):
         self.item, codes, grams, places = [], [], [], []
+        #: By length, the hashes of short items and which items they are.
+        self.short: dict[int, dict[int, list[int]]] = {}
         for item, text in enumerate(texts):
-            own = characters(np.frombuffer(text.encode("utf-8", "replace"), np.uint8))
+            own = characters(np.frombuffer(text.strip().encode("utf-8", "replace"), np.uint8))
+            own = own[without_long_runs(own, np.array([0, len(own)]))]
             if len(own) < LEAST_CHARS:
+                if len(own):
+                    self.short.setdefault(len(own), {}).setdefault(int(gram_hashes(own, len(own))[0]), []).append(item)
                 continue
-            last = max(len(own) - PASSAGE, 0)
+            last, seen = max(len(own) - PASSAGE, 0), set()
             for start in sorted({*range(0, last, STEP), last}):
                 passage = own[start: start + PASSAGE]
+                if passage.tobytes() in seen:
+                    continue
+                seen.add(passage.tobytes())
                 grams.append(gram_hashes(passage))
                 places.append(len(codes) * PASSAGE + np.arange(len(grams[-1])))
                 codes.append(np.pad(passage, (0, PASSAGE - len(passage))))
@@ -83,35 +120,43 @@ class Passages:
         self.known = np.zeros(1 << 22, bool)
         self.known[grams >> np.uint64(42)] = True
 
-    def hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Text position and passage place of every shared q-gram."""
+    def hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Text position and passage place of every shared q-gram, in slices."""
         hashes = gram_hashes(codes)
         at = np.flatnonzero(self.known[hashes >> np.uint64(42)])
         low, high = (np.searchsorted(self.grams, hashes[at], side) for side in ("left", "right"))
-        times = high - low
-        first = np.repeat(low - np.cumsum(times) + times, times)
-        return np.repeat(at, times), self.places[first + np.arange(len(first))]
+        times, start = high - low, 0
+        total = np.cumsum(times)
+        while start < len(at):
+            end = max(start + 1, int(np.searchsorted(total, HITS_AT_ONCE + (total[start - 1] if start else 0), "right")))
+            own = times[start: end]
+            first = np.repeat(low[start: end] - np.cumsum(own) + own, own)
+            yield np.repeat(at[start: end], own), self.places[first + np.arange(len(first))]
+            start = end
 
     def regions(self, codes: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """Rows of text, passage and first diagonal of each band that meets the budget.
 
         ``borders`` are the positions where texts start, and the end of the last.
         """
-        at, place = self.hits(codes)
-        text = np.searchsorted(borders, at, "right") - 1
-        inside = at + GRAM <= borders[text + 1]
-        at, place, text = at[inside], place[inside], text[inside]
-        passage, offset = np.divmod(place, PASSAGE)
-        width = self.edits[passage]
-        # A band covers twice the edits, and starts every so many; a region drifts by its edits at most, so one band holds it whole.
-        band = (at - offset) // width
-        rows = np.concatenate([np.stack([text, passage, b]) for b in (band, band - 1)], axis=1)
-        order = np.lexsort(rows)
-        rows = rows[:, order]
-        new = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))) if rows.size else np.zeros(0, np.int64)
-        times = np.diff(np.append(new, rows.shape[1]))
-        text, passage, band = rows[:, new[times >= self.least[rows[1, new]]]]
-        return np.stack([text, passage, band * self.edits[passage]])
+        known, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Text, passage and band as one number; no band begins more than a passage before the text.
+        wide, before = len(codes) + 2 * PASSAGE, PASSAGE + 1
+        for at, place in self.hits(codes):
+            text = np.searchsorted(borders, at, "right") - 1
+            inside = at + GRAM <= borders[text + 1]
+            passage, offset = np.divmod(place[inside], PASSAGE)
+            # A band covers twice the edits, and starts every so many; a region drifts by its edits at most, so one band holds it whole.
+            band = (at[inside] - offset) // self.edits[passage]
+            keys = (text[inside] * len(self.size) + passage) * wide + band + before
+            keys, more = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
+            if len(known):
+                keys, where = np.unique(np.concatenate([known, keys]), return_inverse=True)
+                more = np.bincount(where, np.concatenate([times, more])).astype(np.int64)
+            known, times = keys, more
+        owner, band = np.divmod(known, wide)
+        text, passage = np.divmod(owner, len(self.size))
+        return np.stack([text, passage, (band - before) * self.edits[passage]])[:, times >= self.least[passage]]
 
     def aligned(self, codes: np.ndarray, borders: np.ndarray, regions: np.ndarray) -> np.ndarray:
         """Rows of text, passage, start, end and edits of the regions that keep within the budget."""
@@ -139,23 +184,41 @@ class Passages:
         end = np.minimum(diagonal + last + self.size[passage], borders[text + 1])
         return np.stack([text, passage, start, end, edits])[:, edits <= self.edits[passage]]
 
+    def exact(self, codes: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, short item, start and end wherever such an item stands between other words."""
+        part_of_word = np.append((codes >= 128) | W.LETTER[codes % 128] | ((codes >= 48) & (codes <= 57)), False)
+        for size, known in self.short.items():
+            hashes = gram_hashes(codes, size)
+            at = np.flatnonzero(np.isin(hashes, np.array(list(known), np.uint64)))
+            text = np.searchsorted(borders, at, "right") - 1
+            alone = (at + size <= borders[text + 1]) & ((at == borders[text]) | ~part_of_word[at - 1] | ~part_of_word[at])
+            alone &= (at + size == borders[text + 1]) | ~part_of_word[at + size - 1] | ~part_of_word[np.minimum(at + size, len(codes))]
+            for t, start in zip(text[alone], at[alone]):
+                for item in known[int(hashes[start])]:
+                    yield int(t), item, int(start), int(start) + size
+
     def find(self, chunk: W.Chunk) -> list[tuple[int, int, int, int, int]]:
         """Text, item, start, end (in the text's characters) and most edits of each found stretch of an item."""
         codes = characters(chunk.data)
         firsts = np.append(0, np.cumsum((chunk.data & 0xC0) != 0x80))
-        borders = firsts[chunk.offsets]
-        regions = self.regions(codes, borders)
-        if not regions.size:
-            return []
-        text, passage, start, end, edits = self.aligned(codes, borders, regions)
-        item, found = self.item[passage], []
-        for k in np.lexsort([start, item, text]):
-            row = [int(text[k]), int(item[k]), int(start[k]), int(end[k]), int(edits[k])]
+        whole = firsts[chunk.offsets]
+        left = without_long_runs(codes, whole)
+        codes, borders = codes[left], np.searchsorted(left, whole)
+        rows = [[t, i, start, end, 0] for t, i, start, end in self.exact(codes, borders)]
+        if self.item is not None and len(self.item):
+            regions = self.regions(codes, borders)
+            for k in range(0, regions.shape[1], REGIONS_AT_ONCE):
+                text, passage, start, end, edits = self.aligned(codes, borders, regions[:, k: k + REGIONS_AT_ONCE])
+                rows += np.stack([text, self.item[passage], start, end, edits], axis=1).tolist()
+        found: list[list[int]] = []
+        for row in sorted(rows):
             if found and found[-1][:2] == row[:2] and row[2] <= found[-1][3]:
                 found[-1][3:] = max(found[-1][3], row[3]), max(found[-1][4], row[4])
             else:
                 found.append(row)
-        return [(t, i, s - int(borders[t]), e - int(borders[t]), n) for t, i, s, e, n in found]
+        # Back to places in the text as it was; what was cut belongs to what stands before it.
+        left = np.append(left, whole[-1])
+        return [(t, i, int(left[s] - whole[t]), int(left[e] - whole[t]), n) for t, i, s, e, n in found]
 
 
 def leaks(
@@ -170,7 +233,7 @@ def leaks(
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    items = benchmark.where(F.length(item_text) >= LEAST_CHARS).select(F.col(item_col).cast("long").alias("item"), F.col(item_text).alias("text"))
+    items = benchmark.where(F.length(F.trim(item_text)) > 0).select(F.col(item_col).cast("long").alias("item"), F.col(item_text).alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(total // BLOCK_CHARS) + 1
     texts = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text"))
@@ -178,7 +241,7 @@ def leaks(
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
         passages = Passages([row["text"] for row in block])
-        if not len(passages.item):
+        if not len(passages.item) and not passages.short:
             continue
         shared = spark.sparkContext.broadcast((passages, [row["item"] for row in block]))
 
@@ -199,6 +262,7 @@ def leaks(
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that hold no passage of the benchmark; one without an id stays."""
-    leaky = leaks(docs, benchmark, id_col, text_col).select(id_col).distinct()
+    """The documents that hold no passage of a benchmark item of ``LEAST_CHARS`` characters or more; one without an id stays."""
+    long_items = benchmark.where(F.length(F.trim("text")) >= LEAST_CHARS)
+    leaky = leaks(docs, long_items, id_col, text_col).select(id_col).distinct()
     return docs.join(leaky, docs[id_col].cast("long") == leaky[id_col], "left_anti")
