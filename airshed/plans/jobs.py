@@ -17,6 +17,7 @@ from ..operators import analysis as an
 from ..operators import answers as ans
 from ..operators import clustering as cl
 from ..operators import consolidate as con
+from ..operators import episodes, forecast, site_audit, trend_test
 from ..operators import refresh as ref
 from ..operators.common import bounded_broadcast
 from ..schema import OBSERVATION_COLUMNS
@@ -470,3 +471,24 @@ def annual_vs_history_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def site_coverage_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Reporting sites per area and year."""
     return an.site_coverage_trend(Pipeline(spark, folder).final_rows)
+
+
+def pollution_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional episodes: unhealthy days of nearby areas connected in space and time."""
+    p = Pipeline(spark, folder)
+    return episodes.pollution_episodes(p.final_rows, p.areas)
+
+
+def area_trend_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area, whether its air got better or worse over the years, with the season taken out."""
+    return trend_test.area_trend_test(Pipeline(spark, folder).final_rows)
+
+
+def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of every area's daily index from earlier days, for the days after the learned ones."""
+    return forecast.next_day_forecast(Pipeline(spark, folder).final_rows)
+
+
+def defining_site_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area and site, the days it measured and defined, and how far the history agrees."""
+    return site_audit.defining_site_audit(tables.read_site_readings(spark, folder), Pipeline(spark, folder).history)

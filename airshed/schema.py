@@ -60,6 +60,15 @@ RESPONSES = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+SITE_READINGS = T.StructType([
+    T.StructField("reading_id", T.LongType()),
+    T.StructField("cbsa_code", T.IntegerType()),
+    T.StructField("site_id", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("parameter", T.StringType()),
+    T.StructField("aqi", T.IntegerType()),
+])
+
 REFRESH_SCOPE = T.StructType([
     T.StructField("cbsa_code", T.IntegerType()),
     T.StructField("reason", T.StringType()),

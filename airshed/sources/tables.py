@@ -23,6 +23,7 @@ HISTORY = "aqi_history"
 ANNUAL = "aqi_annual"
 RESPONSES = "aqi_responses"
 REFRESH_SCOPE = "refresh_scope"
+SITE_READINGS = "aqi_site_readings"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -73,6 +74,11 @@ def read_refresh_scope(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, table_path(folder, REFRESH_SCOPE), S.REFRESH_SCOPE)
 
 
+def read_site_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """What single monitoring sites measured."""
+    return _read(spark, table_path(folder, SITE_READINGS), S.SITE_READINGS)
+
+
 def warn_missing_years(annual: DataFrame, expected_years) -> list[int]:
     """Warn for every expected extract year that holds no rows, and return them.
 

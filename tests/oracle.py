@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("aqi_history", "aqi_annual", "aqi_responses", "refresh_scope")
+TABLES = ("aqi_history", "aqi_annual", "aqi_responses", "refresh_scope", "aqi_site_readings")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
