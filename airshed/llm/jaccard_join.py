@@ -29,9 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from ..session import checkpoint_dir
 from . import words as W
-from .components import components
 
 SHINGLE_WORDS = 5
 #: Shingles of all sets that one task looks through at a time.
