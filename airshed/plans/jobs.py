@@ -23,8 +23,9 @@ from ..operators.common import bounded_broadcast
 from ..schema import OBSERVATION_COLUMNS
 from ..session import checkpoint_dir, fresh_folder
 from ..sources import tables
+from ..streaming import alerts
 from ..streaming import answers as st
-from . import reports
+from . import publishing, reports
 from .pipeline import Pipeline
 
 
@@ -60,10 +61,8 @@ def annual_with_location(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def base_table(spark: SparkSession, folder: str) -> DataFrame:
-    """History and extracts spliced at the cutover and numbered in load order."""
-    p = Pipeline(spark, folder)
-    tables.warn_missing_years(p.annual, p.settings.cutover.expected_years)
-    return p.base
+    """Publish history and extracts, spliced at the cutover and numbered in load order, and the area dimension."""
+    return publishing.publish_base(Pipeline(spark, folder), publishing.stable_name(spark, folder))
 
 
 def base_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,16 +168,17 @@ def refresh_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # Refresh -------------------------------------------------------------------
 
 def final_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The base table refreshed with the live answers and numbered by area and date."""
-    return Pipeline(spark, folder).final
+    """Publish the base table refreshed with the live answers, numbered by area and date, and the rejected answers."""
+    return publishing.publish_refreshed(Pipeline(spark, folder), publishing.stable_name(spark, folder))
 
 
 def scoped_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The refresh limited to the listed areas; other areas keep their base rows."""
+    """Publish the refresh limited to the listed areas; other areas keep their base rows."""
     p = Pipeline(spark, folder)
     listed = ans.require_known_scope(p.refresh_scope, p.areas)
     live = p.live.join(bounded_broadcast(listed), "cbsa_code", "left_semi")
-    return ref.number_by_key(ref.upsert(p.spliced, live))
+    rows = reports.materialise(ref.upsert(p.spliced, live), _output_folder(spark, folder, "scoped"), "refreshed")
+    return publishing.publish_refreshed(p, publishing.stable_name(spark, folder) + "-scoped", rows)
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,6 +365,15 @@ def streaming_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return ans.judged_outcomes(ans.judge(latest))
 
 
+def streaming_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for unhealthy live readings, kept by a stream, with priority for cities of the most polluted cluster."""
+    p = Pipeline(spark, folder)
+    profiles = cl.city_profiles(con.base_unique_keys(p.base)).checkpoint()
+    clusters = cl.city_clusters(profiles, cl.scaled_features(profiles), p.settings.clustering)
+    table = alerts.run_alerts(spark, tables.stream_source(folder, tables.RESPONSES), p.areas, p.settings.live)
+    return alerts.with_priority(alerts.read_alerts(spark, table), clusters, p.settings.clustering.k)
+
+
 # Outputs written to the shared folder ----------------------------------------
 
 def _output_folder(spark: SparkSession, folder: str, name: str) -> str:

@@ -109,7 +109,8 @@ def full_run(spark: SparkSession, folder: str, out: str, settings: Settings = DE
     rows.append(_write(ans.response_rejects(p.judged), out, "response_rejects"))
     live = materialise(p.live, out, "live_observations")
     rows.append(("live_observations", os.path.join(out, "live_observations"), live.count()))
-    final = materialise(ref.number_by_key(ref.upsert(p.spliced, live)), out, "final_table")
+    refreshed = materialise(ref.upsert(p.spliced, live), out, "refreshed_rows")
+    final = materialise(ref.number_by_key(refreshed), out, "final_table")
     rows.append(("final_table", os.path.join(out, "final_table"), final.count()))
     if csv_snapshots:
         csv_files.write_snapshot(final, os.path.join(out, "final_snapshot_csv"))

@@ -11,6 +11,9 @@ made for and the request parameters, and returning ``(status, body, error)``;
 the HTTP transport sends only the parameters.  The access key lives inside the
 transport: it is added to the request there and never appears in a column,
 a plan or a message.
+
+The grid may have a column ``more``, a map of strings, with further parameters
+of each request.
 """
 
 from __future__ import annotations
@@ -23,9 +26,12 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import schema as S
 from ..session import ship_package
 from ..settings import DEFAULT, LiveWindow
 
@@ -35,6 +41,7 @@ ANSWER = T.StructType([
     T.StructField("status", T.IntegerType()),
     T.StructField("body", T.StringType()),
     T.StructField("error", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
 ])
 
 Transport = Callable[[int, dict], tuple]
@@ -76,20 +83,21 @@ def request_params(latitude: float, longitude: float, request_date: str, distanc
 
 def ask(requests: pd.DataFrame, transport: Transport, distance: int) -> pd.DataFrame:
     """The answer to each request, asked one at a time."""
-    out = {"cbsa_code": [], "date": [], "status": [], "body": [], "error": []}
+    out = {name: [] for name in ANSWER.fieldNames()}
     for row in requests.itertuples(index=False):
-        status, body, error = transport(
-            row.cbsa_code, request_params(row.latitude, row.longitude, row.request_date, distance))
+        params = request_params(row.latitude, row.longitude, row.request_date, distance)
+        status, body, error = transport(row.cbsa_code, params | dict(getattr(row, "more", None) or {}))
         out["cbsa_code"].append(row.cbsa_code)
         out["date"].append(row.date)
         out["status"].append(status)
         out["body"].append(body)
         out["error"].append(error)
+        out["fetched_at"].append(pd.Timestamp.now("UTC"))
     return pd.DataFrame(out).astype({"status": "Int32", "cbsa_code": "Int32"})
 
 
 def fetch_answers(grid: DataFrame, transport: Transport, window: LiveWindow = DEFAULT.live) -> DataFrame:
-    """One answer per grid row: (cbsa_code, date, status, body, error) as the service gave it."""
+    """One answer per grid row: (cbsa_code, date, status, body, error) as the service gave it, and when."""
     distance = window.distance_miles
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,7 +105,8 @@ def fetch_answers(grid: DataFrame, transport: Transport, window: LiveWindow = DE
             yield ask(requests, transport, distance)
 
     ship_package(grid.sparkSession)
-    requests = grid.select("cbsa_code", "date", "latitude", "longitude", "request_date")
+    more = ["more"] if "more" in grid.columns else []
+    requests = grid.select("cbsa_code", "date", "latitude", "longitude", "request_date", *more)
     return requests.repartition(window.max_concurrent_requests).mapInPandas(ask_all, ANSWER)
 
 
@@ -109,3 +118,31 @@ def store_answers(spark: SparkSession, answers: DataFrame, path: str) -> DataFra
     """
     answers.write.parquet(path)
     return spark.read.schema(ANSWER).parquet(path)
+
+
+def stored_answers(spark: SparkSession, store: str) -> DataFrame:
+    """The answers kept in ``store``, as the table of stored answers has them; none if there is no such folder yet."""
+    try:
+        return spark.read.schema(S.RESPONSES).parquet(store)
+    except AnalysisException:
+        return spark.createDataFrame([], S.RESPONSES)
+
+
+def fetch_missing(
+    grid: DataFrame, transport: Transport, store: str, window: LiveWindow = DEFAULT.live, parts: int = 8,
+) -> DataFrame:
+    """Ask for the grid rows that have no answer in ``store``, keep the answers there and return them all.
+
+    The grid is asked in ``parts``, one after the other, and each part's
+    answers appear in the store in one step.  So a stop costs at most the
+    answers of one part.
+    """
+    spark = grid.sparkSession
+    # One request per area and day, so the two make an id.
+    request_id = F.col("cbsa_code").cast("long") * (1 << 32) + F.unix_date("date")
+    for k in range(parts):
+        part = grid.where(F.pmod(F.xxhash64("cbsa_code", "date"), F.lit(parts)) == k)
+        missing = part.join(stored_answers(spark, store).select("cbsa_code", "date"), ["cbsa_code", "date"], "left_anti")
+        fetch_answers(missing, transport, window).withColumn("request_id", request_id).select(
+            *S.RESPONSES.fieldNames()).write.mode("append").parquet(store)
+    return stored_answers(spark, store)

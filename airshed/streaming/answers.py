@@ -126,6 +126,14 @@ def _merge_latest(table: str):
     return merge
 
 
+def latest_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The counting answer per area and day as a stream, each time it changes."""
+    return answer_stream(spark, source, files_per_batch).groupBy("cbsa_code", "date").agg(
+        F.max_by(F.struct(*ANSWER_FIELDS), F.struct("fetched_at", "request_id")).alias("__a"),
+        F.count(F.lit(1)).alias("n_answers"),
+    ).select("cbsa_code", "date", *[F.col(f"__a.{c}").alias(c) for c in ANSWER_FIELDS], "n_answers")
+
+
 def run_latest_answers(spark: SparkSession, source: str, files_per_batch: int | None = None) -> str:
     """Run the latest-answers stream over everything landed so far; return its table folder.
 
@@ -134,13 +142,8 @@ def run_latest_answers(spark: SparkSession, source: str, files_per_batch: int |
     """
     base = stream_folder(spark, source, "latest_answers")
     table = os.path.join(base, "table")
-    stream = answer_stream(spark, source, files_per_batch)
-    latest = stream.groupBy("cbsa_code", "date").agg(
-        F.max_by(F.struct(*ANSWER_FIELDS), F.struct("fetched_at", "request_id")).alias("__a"),
-        F.count(F.lit(1)).alias("n_answers"),
-    ).select("cbsa_code", "date", *[F.col(f"__a.{c}").alias(c) for c in ANSWER_FIELDS], "n_answers")
     query = (
-        latest.writeStream.outputMode("update")
+        latest_stream(spark, source, files_per_batch).writeStream.outputMode("update")
         .foreachBatch(_merge_latest(table))
         .option("checkpointLocation", os.path.join(base, "checkpoint"))
         .trigger(availableNow=True)
