@@ -40,7 +40,7 @@ from .pieces import SPACE, Vocabulary
 #: Different token pairs whose counts are looked up at once.
 PAIRS_AT_ONCE = 2_000_000
 #: Links of which a task counts the different ones at once.
-LINKS_AT_ONCE = 8_000_000
+LINKS_AT_ONCE = 2_000_000
 
 #: How a byte-level vocabulary's texts fall into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -83,8 +83,7 @@ class ByteLevel:
 
     def __init__(self, file: str):
         model, known = json.loads(file)["model"], byte_characters()
-        self.library = tokenizers.Tokenizer.from_str(file)
-        self.library.encode_special_tokens = True
+        self.file = file
         merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
         if merged != sorted(merged):
             raise ValueError("the vocabulary's ids don't follow the order of its merges")
@@ -95,6 +94,13 @@ class ByteLevel:
         for data, i in ranks.items():
             self.bytes[i] = data
 
+    @functools.cached_property
+    def library(self) -> tokenizers.Tokenizer:
+        """The slower library takes a lot of memory, so it is loaded only where a text needs it."""
+        library = tokenizers.Tokenizer.from_str(self.file)
+        library.encode_special_tokens = True
+        return library
+
     def encode(self, text: str) -> list[int]:
         if _LONG_SPACE.search(text):
             return self.library.encode(text, add_special_tokens=False).ids
