@@ -614,8 +614,9 @@ def test_only_a_json_array_counts(spark, body, n, most):
 
 def test_snapshot_text_that_means_missing_and_bad_dates(spark):
     """Made-up cells."""
-    rows = spark.createDataFrame([("NA", "2020-01-02"), ("NaN", "2020-01-02 00:00:00"), ("Ozone", None)], "a string, d string")
+    rows = spark.createDataFrame([("NA", "2020-01-02"), ("NaN", "2020-01-03"), ("Ozone", None)], "a string, d string")
     read = rows.select(csv_files.cast_text("a", T.StringType()), csv_files.cast_text("d", T.DateType())).collect()
-    assert [tuple(r) for r in read] == [(None, D(2020, 1, 2)), (None, D(2020, 1, 2)), ("Ozone", None)]
-    with pytest.raises(Exception, match="2020-01-0215"):
-        spark.createDataFrame([("2020-01-0215",)], "d string").select(csv_files.cast_text("d", T.DateType())).collect()
+    assert [tuple(r) for r in read] == [(None, D(2020, 1, 2)), (None, D(2020, 1, 3)), ("Ozone", None)]
+    for bad in ("2020-01-0215", "2020-01-02 00:00:00"):
+        with pytest.raises(Exception, match=bad):
+            spark.createDataFrame([(bad,)], "d string").select(csv_files.cast_text("d", T.DateType())).collect()
