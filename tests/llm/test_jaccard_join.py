@@ -2,7 +2,7 @@ import random
 import re
 
 from airshed.llm import jaccard_join
-from airshed.llm.components import components
+from airshed.operators.components import components
 
 from .texts import ODD, documents, prose
 
