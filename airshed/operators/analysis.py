@@ -123,8 +123,7 @@ def aqi_histogram(final: DataFrame, charts: Charts = DEFAULT.charts) -> DataFram
     mark = F.lit(None).cast("string")
     for value, label in reversed(charts.marks):
         mark = F.when(F.col("bin") == _bin_of(F.lit(value), charts), F.lit(label)).otherwise(mark)
-    # The bins side has a fixed number of rows, known before the job runs.
-    return F.broadcast(bins).join(counts, "bin", "left").select(
+    return bins.join(counts, "bin", "left").select(
         "bin",
         (F.lit(charts.lo) + F.col("bin") * F.lit(width)).alias("lo"),
         (F.lit(charts.lo) + (F.col("bin") + 1) * F.lit(width)).alias("hi"),

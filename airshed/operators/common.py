@@ -48,6 +48,7 @@ def number_rows(
     order: Sequence[Column | str],
     id_col: str = "row_id",
     max_rows: int = DEFAULT.broadcast_max_rows,
+    null_blocks: bool = True,
 ) -> DataFrame:
     """Number rows 0 to n-1 without gaps in the order (blocks, order).
 
@@ -56,6 +57,8 @@ def number_rows(
     columns alone: the rows per block are counted (a small table), a running
     sum over that table gives each block its first id, and rows are numbered
     within their block by a window partitioned by block.  Nulls sort last.
+    Without ``null_blocks`` no block column may be null; the offsets then join
+    on plain equality, whose partitioning the window can use again.
     """
     block_names = [f"__blk{i}" for i in range(len(blocks))]
     tagged = df.select("*", *[(F.col(b) if isinstance(b, str) else b).alias(n) for b, n in zip(blocks, block_names)])
@@ -65,7 +68,7 @@ def number_rows(
         Window.unboundedPreceding, -1)
     offsets = counts.select(*block_names, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__first"))
     offsets = bounded_broadcast(offsets, max_rows)
-    joined = null_safe_join(tagged, offsets, block_names, "inner")
+    joined = null_safe_join(tagged, offsets, block_names, "inner") if null_blocks else tagged.join(offsets, block_names)
     within = Window.partitionBy(*block_names).orderBy(
         *[F.asc_nulls_last(o) if isinstance(o, str) else o for o in order])
     numbered = joined.withColumn(id_col, (F.row_number().over(within) - 1 + F.col("__first")).cast("long"))

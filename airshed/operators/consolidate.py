@@ -94,6 +94,7 @@ def base_table(spliced: DataFrame) -> DataFrame:
         spliced,
         blocks=["__src", "__year", F.floor(F.col("line_no") / F.lit(LINE_BLOCK))],
         order=["line_no"],
+        null_blocks=False,
     )
     return numbered.select("row_id", *OBSERVATION_COLUMNS)
 
@@ -129,12 +130,18 @@ def cutover_dropped_rows(history: DataFrame, annual: DataFrame, cutover: Cutover
     return h.unionByName(a)
 
 
+def _within_dates_of(history: DataFrame, extract: DataFrame) -> DataFrame:
+    """History rows between the first and last day of an extract; the scan skips what lies outside."""
+    first, last = extract.agg(F.min("date"), F.max("date")).first()
+    return history.where(F.col("date").between(_lit_date(first), _lit_date(last)))
+
+
 def annual_overlap_keys(history: DataFrame, annual: DataFrame, cutover: Cutover = DEFAULT.cutover) -> DataFrame:
     """Area-day keys held by both the history and the first extract file, with counts."""
     keys_ok = F.col("cbsa_code").isNotNull() & F.col("date").isNotNull()
     first_file = annual.where((F.col("source_year") == cutover.first_extract_year) & keys_ok)
     a = first_file.groupBy("cbsa_code", "date").agg(F.count(F.lit(1)).alias("n_annual"))
-    h = history.where(keys_ok).groupBy("cbsa_code", "date").agg(F.count(F.lit(1)).alias("n_history"))
+    h = _within_dates_of(history, first_file).where(keys_ok).groupBy("cbsa_code", "date").agg(F.count(F.lit(1)).alias("n_history"))
     both = h.join(a, ["cbsa_code", "date"], "inner")
     side = F.when(F.col("date") <= _lit_date(cutover.history_last_day), F.lit("history")).otherwise(F.lit("annual"))
     return both.select("cbsa_code", "date", "n_history", "n_annual", side.alias("side"))
@@ -207,8 +214,8 @@ def annual_vs_history_agreement(history: DataFrame, annual: DataFrame, cutover:
     reduced to one row per key before they meet.
     """
     keys_ok = F.col("cbsa_code").isNotNull() & F.col("date").isNotNull()
-    h = history.where(keys_ok).groupBy("cbsa_code", "date").agg(F.max_by("aqi", "line_no").alias("h_aqi"))
     first_file = annual.where((F.col("source_year") == cutover.first_extract_year) & keys_ok)
+    h = _within_dates_of(history, first_file).where(keys_ok).groupBy("cbsa_code", "date").agg(F.max_by("aqi", "line_no").alias("h_aqi"))
     a = first_file.groupBy("cbsa_code", "date").agg(F.max_by("aqi", "line_no").alias("a_aqi"))
     both = h.join(a, ["cbsa_code", "date"], "inner")
     return both.groupBy("cbsa_code").agg(

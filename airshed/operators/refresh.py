@@ -42,10 +42,12 @@ def key_order() -> Column:
     """A sort key equal to the final row order: cbsa_code, then date, ascending, nulls last.
 
     The final table has one row per key, so this orders its rows exactly as
-    ``row_id`` does, without numbering them.
+    ``row_id`` does, without numbering them.  Area and day are packed into one
+    long, which lets aggregations that compare it stay hash-based.
     """
-    return F.struct(
-        F.col("cbsa_code").isNull(), F.col("cbsa_code"), F.col("date").isNull(), F.col("date"))
+    bits, first_day = 24, -719_162  # 0001-01-01; the days up to 9999-12-31 fit 22 bits
+    day = F.coalesce(F.unix_date("date") - first_day, F.lit((1 << bits) - 1))
+    return F.shiftleft(F.coalesce(F.col("cbsa_code").cast("long"), F.lit(1 << 31)), bits) + day
 
 
 def number_by_key(rows: DataFrame) -> DataFrame:

@@ -17,14 +17,17 @@ from ..operators import analysis as an
 from ..operators import answers as ans
 from ..operators import clustering as cl
 from ..operators import consolidate as con
-from ..operators import episodes, forecast, site_audit, trend_test
+from ..operators import episodes, exposure, forecast, series, site_audit, trend_test, versions
+from ..operators import pollution_map as maps
 from ..operators import refresh as ref
+from ..operators import site_drift as drift
 from ..operators.common import bounded_broadcast
 from ..schema import OBSERVATION_COLUMNS
 from ..session import checkpoint_dir, fresh_folder
 from ..sources import tables
 from ..streaming import alerts
 from ..streaming import answers as st
+from ..streaming import site_index
 from . import publishing, reports
 from .pipeline import Pipeline
 
@@ -501,3 +504,35 @@ def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def defining_site_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per area and site, the days it measured and defined, and how far the history agrees."""
     return site_audit.defining_site_audit(tables.read_site_readings(spark, folder), Pipeline(spark, folder).history)
+
+
+def population_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Person-days under bad air per year, by state and for the nation."""
+    return exposure.population_exposure(Pipeline(spark, folder).final_rows)
+
+
+def gap_free_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every area's index for each day of its span, missing days estimated and marked."""
+    return series.gap_free_series(Pipeline(spark, folder).final_rows)
+
+
+def site_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, pollutant and year, how far its readings lie from those of the area's other sites."""
+    return drift.site_drift(tables.read_site_readings(spark, folder))
+
+
+def reading_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each area's day showed after every load that changed it."""
+    p = Pipeline(spark, folder)
+    return versions.reading_versions(p.base, ans.judge(p.considered))
+
+
+def pollution_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly mean index at every whole degree near a measured area."""
+    p = Pipeline(spark, folder)
+    return maps.pollution_map(p.final_rows, p.areas)
+
+
+def streaming_site_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each area's daily index, kept current from single sites' readings while they arrive."""
+    return site_index.read_index(spark, site_index.run_site_index(spark, tables.stream_source(folder, tables.SITE_READINGS)))
