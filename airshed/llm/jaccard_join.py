@@ -12,7 +12,12 @@ at least 0.8.  No pair that links is missed, and none is compared that can't.
    fitting size are compared: first their hashed bitmaps, whose differing bits
    bound the overlap from above, then the sorted shingles themselves.  A pair
    that the tile has already linked over others is left out.
-4. The links' connected components are the groups.
+4. A tile of too many sets is laid out anew by its own common shingles: they
+   come last in the order, so texts that merely share a passage no longer meet.
+   Sets that consist of common shingles nearly alone stay together, in cells.
+   Those that their cell links to one pivot are one group already; only the
+   others visit the other cells.
+5. The links' connected components are the groups.
 
 Nulls and odd rows: a null or empty text has no shingles and is alone.  A text
 with fewer than five words has its whole word sequence as its one shingle.  A
@@ -29,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.common import bounded_broadcast
 from ..operators.components import components
 from ..session import checkpoint_dir
 from . import words as W
@@ -36,7 +42,7 @@ from . import words as W
 SHINGLE_WORDS = 5
 #: Shingles of all sets that one task looks through at a time.
 SHINGLES_PER_BUCKET = 2_000_000
-#: Sets in a cell; a tile with more is cut into cells, which meet in pairs.
+#: Sets that one task compares with each other; a tile with more is laid out anew.
 SETS_PER_CELL = 4_000
 
 
@@ -140,12 +146,13 @@ def _meet(packed: pa.Table) -> pa.Table:
         "key": keys[who], "leader": keys[leader], "n": sizes[first][who].astype(np.int64), "times": times.astype(np.int64)})
 
 
-def linked(keys: np.ndarray, cells: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join all similar sets of a tile.  With two cells, only sets of different cells are compared."""
+def linked(keys: np.ndarray, sets: list[np.ndarray], visits: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that join all similar sets of a tile.  With ``visits``, only visitors and residents are compared."""
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
-    sizes, keys, cells, sets = sizes[order], keys[order], cells[order], [sets[i] for i in order]
-    across = cells.min() != cells.max()
+    sizes, keys, sets = sizes[order], keys[order], [sets[i] for i in order]
+    if visits is not None:
+        visits = visits[order]
     bits = 1 << int(np.clip(np.ceil(np.log2(8 * np.median(sizes) + 1)), 6, 15))
     marks = np.zeros((len(sets), bits), bool)
     marks[np.repeat(np.arange(len(sets)), sizes), (np.concatenate(sets) % np.uint64(bits)).astype(np.int64)] = True
@@ -155,8 +162,8 @@ def linked(keys: np.ndarray, cells: np.ndarray, sets: list[np.ndarray]) -> list[
         low = np.searchsorted(sizes, (4 * sizes[i] + 4) // 5)
         # Sets with a similarity of 0.8 differ in a ninth of their joint size at most, and no more bits than elements differ.
         maybe = group[low:i] != group[i]
-        if across:
-            maybe &= cells[low:i] != cells[i]
+        if visits is not None:
+            maybe &= visits[low:i] != visits[i]
         maybe = low + np.flatnonzero(maybe)
         differ = np.bitwise_count(marks[maybe] ^ marks[i]).sum(1, dtype=np.int64)
         maybe = maybe[9 * differ <= sizes[maybe] + sizes[i]]
@@ -171,12 +178,39 @@ def linked(keys: np.ndarray, cells: np.ndarray, sets: list[np.ndarray]) -> list[
     return links
 
 
-def _link(tile: pa.Table) -> pa.Table:
-    sets = [np.frombuffer(s, np.uint64) for s in tile.column("shingles").to_pylist()]
-    links = linked(tile.column("key").to_numpy(), tile.column("cell").to_numpy(), sets)
+def _tile(tile: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    return tile.column("key").to_numpy(), [np.frombuffer(s, np.uint64) for s in tile.column("shingles").to_pylist()]
+
+
+def _pairs(links: list[tuple[int, int | None]]) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
+def _link(tile: pa.Table) -> pa.Table:
+    return _pairs(linked(*_tile(tile)))
+
+
+def _link_visitors(tile: pa.Table) -> pa.Table:
+    visits = tile.column("visits").to_numpy()
+    return _pairs([] if visits.all() or not visits.any() else linked(*_tile(tile), visits))
+
+
+def _link_cell(tile: pa.Table) -> pa.Table:
+    """The links of a cell, and a row without ``b`` for each set that they don't join to the pivot."""
+    links = linked(*_tile(tile))
+    near: dict[int, list[int]] = {}
+    for a, b in links:
+        near.setdefault(a, []).append(b)
+        near.setdefault(b, []).append(a)
+    pivot = tile.column("pivot")[0].as_py()
+    joined, ahead = {pivot}, [pivot]
+    while ahead:
+        ahead = [k for k in {k for key in ahead for k in near.get(key, ())} if k not in joined]
+        joined.update(ahead)
+    found = _pairs(links + [(k, None) for k in tile.column("key").to_pylist() if k not in joined])
+    return found.append_column("tile", pa.array([tile.column("tile")[0].as_py()] * len(found), pa.int64()))
+
+
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [s for s in _sets(batch.column(0)) if len(s)]
@@ -184,6 +218,14 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["key", "shingles"])
 
 
+def _listed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s for s in _sets(batch.column(0)) if len(s)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+            ["key", "listed"])
+
+
 def _tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
     """``key`` and ``leader``: the tiles that each set with a possible partner joins."""
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
@@ -201,20 +243,69 @@ def _tiles(texts: DataFrame, members: DataFrame) -> DataFrame:
     return met.withColumn("running", running).where("running > (4 * greatest(1, n div 10)) div 10").select("key", "leader")
 
 
+def _laid_out_anew(large: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tiles (``tile``, ``key``) of bounded size, and those of sets made of common shingles nearly alone.
+
+    A shingle is common if more than ``SETS_PER_CELL`` sets of its tile have it.
+    With the common ones last, two similar sets share one of their first
+    shingles, as many as a partner may lack and one more.  Either it is rare,
+    and few sets meet there, or both sets reach into their common ones.
+    """
+    held = large.join(sets.dropDuplicates(["key"]), "key").select("leader", "key", F.size("listed").alias("n"), F.explode("listed").alias("shingle"))
+    common = held.groupBy("leader", "shingle").agg(F.count("*").alias("n_held")).where(F.col("n_held") > SETS_PER_CELL)
+    common = bounded_broadcast(common.select("leader", "shingle", F.lit(True).alias("common")))
+    of_set = Window.partitionBy("leader", "key").orderBy(F.col("common").isNotNull(), "shingle")
+    first = held.join(common, ["leader", "shingle"], "left").withColumn("at", F.row_number().over(of_set)).where(
+        "at <= n - (4 * n + 4) div 5 + 1")
+    first = first.withColumn("reaches", F.max(F.col("common").isNotNull()).over(Window.partitionBy("leader", "key"))).checkpoint()
+    # Shingles at which the same sets meet make one tile.
+    meeting = Window.partitionBy("leader", "shingle")
+    rare = first.where("common is null").select(
+        "key", F.count("*").over(meeting).alias("n_sets"), F.min("reaches").over(meeting).alias("all_reach"),
+        F.xxhash64(F.bit_xor(F.xxhash64("key")).over(meeting), F.min("key").over(meeting)).alias("tile"))
+    return (rare.where("n_sets > 1 and not all_reach").select("tile", "key").distinct(),
+            first.where("common").select(F.col("leader").alias("tile"), "key").distinct())
+
+
+def _links_over_cells(alike: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links within tiles of any size, whose sets are mostly alike."""
+    sizes = alike.groupBy("tile").agg(F.min("key").alias("pivot"), F.ceil(F.count("*") / SETS_PER_CELL).cast("int").alias("cells"))
+    placed = alike.join(bounded_broadcast(sizes), "tile").join(sets, "key").withColumn(
+        "cell", F.pmod(F.xxhash64("key"), "cells").cast("int")).checkpoint()
+    every_cell = F.sequence(F.lit(0), F.col("cells") - 1)
+    at_home = placed.withColumn("at", F.explode(F.when(F.col("key") == F.col("pivot"), every_cell).otherwise(F.array("cell"))))
+    found = at_home.groupBy("tile", "at").applyInArrow(_link_cell, "a long, b long, tile long").checkpoint()
+    apart = found.where("b is null").select("tile", F.col("a").alias("key"))
+    parties = bounded_broadcast(apart.groupBy("tile").agg(F.ceil(F.count("*") / SETS_PER_CELL).cast("int").alias("parties")))
+    known = placed.join(parties, "tile")
+    visitors = known.join(apart, ["tile", "key"], "left_semi").withColumn("at", F.explode(every_cell)).where("at <> cell").withColumn(
+        "party", F.pmod(F.xxhash64("key", F.lit(1)), "parties").cast("int"))
+    residents = known.withColumn("at", F.col("cell")).withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
+    columns = ["tile", "at", "party", "key", "shingles"]
+    met = visitors.select(*columns, F.lit(True).alias("visits")).unionByName(residents.select(*columns, F.lit(False).alias("visits")))
+    across = met.groupBy("tile", "at", "party").applyInArrow(_link_visitors, "a long, b long")
+    return found.where("b is not null").select("a", "b").unionByName(across)
+
+
 def links(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``a`` and ``b``: keys of similar sets, enough of them to connect every group."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    tiles = _tiles(texts, members)
+    tiles = _tiles(texts, members).checkpoint()
     sizes = tiles.groupBy("leader").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    tiles = tiles.join(sizes, "leader").checkpoint()
-    wanted = members.join(tiles.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    sets = texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInArrow(
-        _packed_sets, "key long, shingles binary")
-    cells = F.ceil(F.col("n_sets") / SETS_PER_CELL).cast("int")
-    placed = tiles.join(sets, "key").withColumn("cells", cells).withColumn(
-        "cell", F.pmod(F.xxhash64("key"), "cells").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
-    paired = placed.select("leader", F.least("cell", "other").alias("one"), F.greatest("cell", "other").alias("two"), "key", "cell", "shingles")
-    return paired.groupBy("leader", "one", "two").applyInArrow(_link, "a long, b long")
+    tiles = tiles.join(bounded_broadcast(sizes), "leader").checkpoint()
+
+    def sets_of(keys: DataFrame, kind=_packed_sets, columns: str = "key long, shingles binary") -> DataFrame:
+        wanted = members.join(keys.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+        return texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInArrow(kind, columns)
+
+    small = tiles.where(F.col("n_sets") <= SETS_PER_CELL).select(F.col("leader").alias("tile"), "key")
+    large = tiles.where(F.col("n_sets") > SETS_PER_CELL).select("leader", "key")
+    more = None
+    if not large.isEmpty():
+        rare, alike = _laid_out_anew(large, sets_of(large, _listed_sets, "key long, listed array<long>"))
+        small, more = small.unionByName(rare), _links_over_cells(alike, sets_of(alike))
+    found = small.join(sets_of(small), "key").groupBy("tile").applyInArrow(_link, "a long, b long")
+    return found if more is None else found.unionByName(more)
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:

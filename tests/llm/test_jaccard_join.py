@@ -57,6 +57,21 @@ def test_large_groups_of_copies_are_cut_into_cells(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == brute_force(texts)
 
 
+def test_texts_that_only_share_a_passage_are_laid_out_anew(spark, monkeypatch):
+    """Hundreds of texts with one common line, some with a near copy, among many near copies of one text."""
+    monkeypatch.setattr(jaccard_join, "SETS_PER_CELL", 20)
+    rng, line, text = random.Random(8), prose(7, 12), prose(6, 60)
+    texts = [f"{line} {prose(100 + k // 2 if k < 60 else 1_000 + k, 13)}{' end' * (k % 2)}" for k in range(300)]
+    texts += [edited(text, rng.randint(0, 3), rng) for _ in range(120)]
+    compared = []
+    plain = jaccard_join._laid_out_anew
+    monkeypatch.setattr(jaccard_join, "_laid_out_anew", lambda *given: compared.append(plain(*given)) or compared[-1])
+    found = jaccard_join.similar_groups(documents(spark, texts))
+    assert {tuple(r) for r in found.collect()} == brute_force(texts)
+    rare, _ = compared[0]
+    assert rare.groupBy("tile").count().agg({"count": "max"}).first()[0] <= 20
+
+
 def test_empty_table(spark):
     assert jaccard_join.similar_groups(documents(spark, []).limit(0)).collect() == []
 
