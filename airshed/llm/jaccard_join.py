@@ -294,16 +294,18 @@ def links(docs: DataFrame, members: DataFrame) -> DataFrame:
     sizes = tiles.groupBy("leader").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     tiles = tiles.join(bounded_broadcast(sizes), "leader").checkpoint()
 
-    def sets_of(keys: DataFrame, kind=_packed_sets, columns: str = "key long, shingles binary") -> DataFrame:
+    def sets_of(keys: DataFrame, few: bool = False, kind=_packed_sets, columns: str = "key long, shingles binary") -> DataFrame:
+        """The sets with these keys.  If they are ``few`` beside all, their ids go to the texts, not the texts to them."""
         wanted = members.join(keys.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-        return texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInArrow(kind, columns)
+        ids = wanted.select("doc_id").distinct()
+        return texts.join(bounded_broadcast(ids) if few else ids, "doc_id", "left_semi").select("text").mapInArrow(kind, columns)
 
     small = tiles.where(F.col("n_sets") <= SETS_PER_CELL).select(F.col("leader").alias("tile"), "key")
     large = tiles.where(F.col("n_sets") > SETS_PER_CELL).select("leader", "key")
     more = None
     if not large.isEmpty():
-        rare, alike = _laid_out_anew(large, sets_of(large, _listed_sets, "key long, listed array<long>"))
-        small, more = small.unionByName(rare), _links_over_cells(alike, sets_of(alike))
+        rare, alike = _laid_out_anew(large, sets_of(large, True, _listed_sets, "key long, listed array<long>"))
+        small, more = small.unionByName(rare), _links_over_cells(alike, sets_of(alike, True))
     found = small.join(sets_of(small), "key").groupBy("tile").applyInArrow(_link, "a long, b long")
     return found if more is None else found.unionByName(more)
 
