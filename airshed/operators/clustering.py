@@ -34,6 +34,8 @@ Z_FEATURES = tuple(f"z_{c}" for c in FEATURES)
 _PARALLEL_FITS = 10
 # Decimal places of the cluster means compared when numbering clusters.
 _ORDER_DECIMALS = 9
+# Relative difference of two squared distances that summing in another order can make.
+_ROUNDING = 1e-13
 
 
 def _first_non_null(c: str, order: Column) -> Column:
@@ -99,19 +101,13 @@ def enough_cities(profiles: DataFrame, k: int = DEFAULT.clustering.k) -> DataFra
     return gate
 
 
-def _nearest(centres: list[tuple[float, ...]]) -> Column:
-    """Index of the nearest centre (least index on ties) as an int column."""
-    dists = [
-        sum(((F.col(z) - F.lit(c[i])) ** 2 for i, z in enumerate(Z_FEATURES)), F.lit(0.0))
-        for c in centres
-    ]
-    best = F.lit(0)
-    best_d = dists[0]
-    for j in range(1, len(dists)):
-        closer = dists[j] < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, dists[j]).otherwise(best_d)
-    return best.cast("int")
+def _nearest(means: list[tuple[int, tuple[float, ...]]]) -> Column:
+    """The cluster with the nearest mean; a city stays in its own unless another is nearer by more than rounding."""
+    dists = [(cid, sum(((F.col(z) - F.lit(c)) ** 2 for z, c in zip(Z_FEATURES, centre)), F.lit(0.0))) for cid, centre in means]
+    least = F.least(*[d for _, d in dists]) if len(dists) > 1 else dists[0][1]
+    own = F.coalesce(*[F.when(F.col("cluster") == cid, d) for cid, d in dists])
+    nearest = F.coalesce(*[F.when(d == least, F.lit(cid)) for cid, d in dists])
+    return F.when(own * (1 - _ROUNDING) <= least, F.col("cluster")).otherwise(nearest).cast("int")
 
 
 def _means(assigned: DataFrame) -> list[tuple[int, tuple[float, ...]]]:
@@ -151,13 +147,7 @@ def kmeans_clusters(features: DataFrame, settings: Clustering = DEFAULT.clusteri
     best = (best[0], best[2])
     assigned = best[1].transform(vec).select(key, *Z_FEATURES, F.col("cluster").cast("int"))
     while True:  # each step lowers the cost, so the steps come to an end
-        means = _means(assigned)
-        centres = [m for _, m in means]
-        step = assigned.select(key, *Z_FEATURES, F.col("cluster").alias("__old"), _nearest(centres).alias("cluster"))
-        # Re-index the new labels to the old cluster ids.
-        ids = [cid for cid, _ in means]
-        relabel = F.element_at(F.array(*[F.lit(cid) for cid in ids]), F.col("cluster") + 1)
-        step = step.withColumn("cluster", relabel.cast("int")).checkpoint(eager=True)
+        step = assigned.withColumn("__old", F.col("cluster")).withColumn("cluster", _nearest(_means(assigned))).checkpoint(eager=True)
         changed = step.where(F.col("cluster") != F.col("__old")).count()
         assigned = step.drop("__old")
         if changed == 0:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from ..session import checkpoint_dir
 from ..settings import DEFAULT
@@ -15,20 +16,28 @@ from ..settings import DEFAULT
 LINE_BLOCK = 1 << 18
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT.broadcast_max_rows) -> DataFrame:
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes in memory: 8 a column, and the length of its texts."""
+    texts = [f.name for f in df.schema if isinstance(f.dataType, (StringType, BinaryType))]
+    return sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(8 * len(df.columns))).cast("long")
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT.broadcast_max_rows,
+                      max_bytes: int = DEFAULT.broadcast_max_bytes) -> DataFrame:
     """Materialise a small side once and broadcast it only if it is small.
 
     The side is checkpointed to the shared checkpoint folder (so its lineage is
-    cut and a lost executor does not recompute it), then counted.  At most
-    ``max_rows`` rows it is marked for broadcast; above that it is returned
-    unmarked and the join stays a shuffle join.  A side that already went
-    through this check is returned as it is.
+    cut and a lost executor does not recompute it), then measured.  With at most
+    ``max_rows`` rows and ``max_bytes`` bytes it is marked for broadcast; above
+    that it is returned unmarked and the join stays a shuffle join.  A side that
+    already went through this check is returned as it is.
     """
     if getattr(df, "_bounded_side", False):
         return df
     checkpoint_dir(df.sparkSession)
     small = df.checkpoint(eager=True)
-    out = F.broadcast(small) if small.limit(max_rows + 1).count() <= max_rows else small
+    held = small.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes(small)), F.lit(0)).alias("bytes")).first()
+    out = F.broadcast(small) if held["rows"] <= max_rows and held["bytes"] <= max_bytes else small
     out._bounded_side = True
     return out
 

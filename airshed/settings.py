@@ -67,9 +67,10 @@ class Settings:
     clustering: Clustering = field(default_factory=Clustering)
     # Rank error allowed by the approximate quantiles, as a fraction of n.
     quantile_rank_error: float = 0.001
-    # Largest row count a small side (dimension, block offsets, live keys) may
-    # have to be broadcast; above it the join falls back to a shuffle join.
+    # Most rows and bytes a small side (dimension, block offsets, live keys) may
+    # have to be broadcast; above either the join falls back to a shuffle join.
     broadcast_max_rows: int = 2_000_000
+    broadcast_max_bytes: int = 256 << 20
 
 
 DEFAULT = Settings()

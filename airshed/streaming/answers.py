@@ -4,13 +4,11 @@ Two Structured Streaming queries read the stored answers as they land:
 
 * ``latest``: a streaming aggregation per (cbsa_code, date) keeps the answer
   with the latest ``fetched_at`` (ties: larger ``request_id``) and the number
-  of answers, in the fault-tolerant state store.  Each micro-batch emits the
-  keys it changed (update mode) and ``foreachBatch`` merges them into a
-  versioned Parquet table: version ``b`` is version ``b-1`` with the changed
-  keys replaced.  Every attempt at a batch writes a folder of its own and
-  then appends a row to the table's commit log; a batch replayed after a failure builds
-  the same version again from the same predecessor, so a restart neither
-  loses nor repeats answers, and nothing is written over.
+  of answers, in the fault-tolerant state store.  Each micro-batch appends a
+  line for every key it changed.  A key's number of answers only grows, so the
+  line with the largest one is its newest.  Nothing is rewritten, and a batch
+  that runs twice after a failure only repeats equal lines, so a restart
+  neither loses nor repeats answers.
 * ``rejects``: a stateless filter appends every rejected answer to a Parquet
   file sink, whose commit log makes the output exactly-once.
 
@@ -23,19 +21,21 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schema as S
 from ..functions import answers as A
+from ..operators.common import keep_last
 from ..session import shared_folder
 
 ANSWER_FIELDS = ("request_id", "status", "body", "error", "fetched_at")
 LATEST_COLUMNS = ("cbsa_code", "date", *ANSWER_FIELDS, "n_answers")
 
+
 def answer_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The stored answers under ``path`` (a folder or a glob) read as a stream."""
     reader = spark.readStream.schema(S.RESPONSES)
@@ -59,71 +59,15 @@ def stream_folder(spark: SparkSession, source: str, name: str) -> str:
     return os.path.join(shared_folder(spark), "streams", f"{name}-{tag}")
 
 
-_COMMITS = "_commits"
-_COMMIT_SCHEMA = "batch_id long, path string"
-
-
-def _commits(spark: SparkSession, table: str) -> DataFrame:
-    """The commit log of ``table``: one row per completely written version attempt.
-
-    The log is append-only Parquet: a version counts once its row is there.
-    """
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The counting answer of every area and day from the lines in ``table`` (empty if none)."""
+    types = {f.name: f.dataType for f in S.RESPONSES.fields} | {"n_answers": T.LongType()}
+    schema = T.StructType([T.StructField(c, types[c]) for c in LATEST_COLUMNS])
     try:
-        return spark.read.schema(_COMMIT_SCHEMA).parquet(os.path.join(table, _COMMITS))
+        lines = spark.read.schema(schema).parquet(table)
     except AnalysisException:
-        return spark.createDataFrame([], _COMMIT_SCHEMA)
-
-
-def _newest(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    """Path of the newest committed version, or of the newest one before batch ``before``."""
-    log = _commits(spark, table)
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    row = log.agg(F.max_by("path", F.struct("batch_id", "path")).alias("path")).first()
-    return row["path"] if row else None
-
-
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids of the versions of ``table`` that were written completely."""
-    return sorted({r["batch_id"] for r in _commits(spark, table).select("batch_id").distinct().collect()})
-
-
-def _commit(spark: SparkSession, table: str, batch_id: int, path: str) -> None:
-    spark.createDataFrame([(batch_id, path)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-        os.path.join(table, _COMMITS))
-
-
-def _empty_latest(spark: SparkSession) -> DataFrame:
-    fields = {f.name: f for f in S.RESPONSES.fields}
-    from pyspark.sql import types as T
-    schema = T.StructType([fields[c] for c in ("cbsa_code", "date", *ANSWER_FIELDS)]
-                          + [T.StructField("n_answers", T.LongType())])
-    return spark.createDataFrame([], schema)
-
-
-def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete version of the latest-answers table (empty if none)."""
-    path = _newest(spark, table)
-    if path is None:
-        return _empty_latest(spark)
-    return spark.read.parquet(path)
-
-
-def _merge_latest(table: str):
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        previous = _newest(spark, table, before=batch_id)
-        update = changed.select(*LATEST_COLUMNS)
-        if previous is not None:
-            before = spark.read.parquet(previous)
-            kept = before.join(update.select("cbsa_code", "date"), ["cbsa_code", "date"], "left_anti")
-            merged = kept.unionByName(update)
-        else:
-            merged = update
-        target = os.path.join(table, f"batch={batch_id}", f"attempt-{uuid.uuid4().hex}")
-        merged.write.parquet(target)
-        _commit(spark, table, batch_id, target)
-    return merge
+        lines = spark.createDataFrame([], schema)
+    return keep_last(lines, LATEST_COLUMNS[:2], F.col("n_answers"), LATEST_COLUMNS[2:])
 
 
 def latest_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -135,16 +79,20 @@ def latest_stream(spark: SparkSession, source: str, files_per_batch: int | None
 
 
 def run_latest_answers(spark: SparkSession, source: str, files_per_batch: int | None = None) -> str:
-    """Run the latest-answers stream over everything landed so far; return its table folder.
+    """Run the latest-answers stream over everything landed so far; return the folder of its lines.
 
     The state store keeps one row per area and day.  Rerunning picks up only
     answers that arrived since the last run.
     """
-    base = stream_folder(spark, source, "latest_answers")
-    table = os.path.join(base, "table")
+    base = stream_folder(spark, source, "latest_answer_lines")
+    table = os.path.join(base, "lines")
+
+    def append(changed: DataFrame, _: int) -> None:
+        changed.select(*LATEST_COLUMNS).write.mode("append").parquet(table)
+
     query = (
         latest_stream(spark, source, files_per_batch).writeStream.outputMode("update")
-        .foreachBatch(_merge_latest(table))
+        .foreachBatch(append)
         .option("checkpointLocation", os.path.join(base, "checkpoint"))
         .trigger(availableNow=True)
         .start()

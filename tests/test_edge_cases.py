@@ -20,7 +20,7 @@ from airshed.operators import answers as ans
 from airshed.operators import clustering as cl
 from airshed.operators import consolidate as con
 from airshed.operators import refresh as ref
-from airshed.operators.common import number_rows
+from airshed.operators.common import bounded_broadcast, number_rows
 from airshed.plans.pipeline import Pipeline
 from airshed.sources import csv_files
 from airshed.streaming import answers as st
@@ -395,7 +395,9 @@ def test_stream_over_batches_with_restart_equals_batch(spark, smallest):
     got = st.read_latest(spark, table)
     want = ans.latest_answers(responses)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    assert len(st.committed_versions(spark, table)) >= 3
+    # Each micro-batch wrote the keys that it changed and no others.
+    changed = sum(len({(r["cbsa_code"], r["date"]) for r in piece}) for piece in pieces)
+    assert spark.read.parquet(table).count() == changed
 
 
 def test_scope_with_unknown_code_fails(spark):
@@ -620,3 +622,18 @@ def test_snapshot_text_that_means_missing_and_bad_dates(spark):
     for bad in ("2020-01-0215", "2020-01-02 00:00:00"):
         with pytest.raises(Exception, match=bad):
             spark.createDataFrame([(bad,)], "d string").select(csv_files.cast_text("d", T.DateType())).collect()
+
+
+def test_a_city_between_two_means_stays_where_it_is(spark):
+    """City m lies as far from one mean as from the other, whichever cluster it is in."""
+    means = [(3, (0.0, 0.0, 0.0, 0.0)), (5, (0.2, 0.0, 0.0, 0.0))]
+    rows = [("m", 0.1, 3), ("m", 0.1, 5), ("far", 0.19, 3), ("near", 0.01, 3)]
+    cities = spark.createDataFrame([(c, z, 0.0, 0.0, 0.0, k) for c, z, k in rows], ["city", *cl.Z_FEATURES, "cluster"])
+    assert [r[0] for r in cities.select(cl._nearest(means)).collect()] == [3, 5, 5, 3]
+
+
+@pytest.mark.parametrize("limits, small", [({}, True), ({"max_rows": 2}, False), ({"max_bytes": 3_000}, False), ({"max_bytes": 3_100}, True)])
+def test_a_side_is_broadcast_by_rows_and_bytes(spark, limits, small):
+    side = spark.createDataFrame([(1, "x" * 1_000), (2, "é" * 1_000), (3, None)], "k int, t string")
+    plan = spark.range(9).join(bounded_broadcast(side, **limits), F.col("id") == F.col("k"))._jdf.queryExecution().optimizedPlan().toString()
+    assert ("strategy=broadcast" in plan) == small
