@@ -86,24 +86,41 @@ def importance(part: Column, variety: Column) -> Column:
     return DECLARED * part + (1 - DECLARED) * variety
 
 
+def dull_places(pages: DataFrame) -> DataFrame:
+    """``site``, ``copy`` and ``dull``, the marks of unimportant texts, of each set of equal pages that has some.
+
+    Texts meet their importance by site, place and text, so neither a large
+    site nor a text that stands on all its pages is gathered anywhere: ``dull``
+    is no longer than a page.
+    """
+    # Declared texts need no tree.
+    dull = repeated_texts(pages).where(importance(F.lit(PLAIN), F.col("variety")) < LEAST_IMPORTANCE).drop("variety")
+    undeclared = F.filter("blocks", lambda b: b["part"] == PLAIN)
+    texts = F.transform(undeclared, lambda b: F.struct(b["place"].alias("place"), b["trait"].alias("trait")))
+    held = pages.select("site", "copy", F.inline(texts)).distinct().join(dull, ["site", "place", "trait"])
+    return held.groupBy("site", "copy").agg(F.collect_list(mark("place", "trait")).alias("dull"))
+
+
+def mark(place: Column | str, trait: Column | str) -> Column:
+    """A number for a text at its place."""
+    return F.xxhash64(place, trait)
+
+
 def extract(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     """``text``, the main text, and ``n_chars``, its length, for each page's id and ``url``.
 
-    Pages are parsed once; their blocks and the dull texts of each site go to
-    the shared folder.  Dull texts are few beside a site's pages, as each stands
-    on many, and once they are stored Spark knows how large they are when it
-    brings them to the pages.
+    Pages are parsed once; their blocks, and the marks of what goes from them,
+    are stored in the shared folder.  So Spark knows how large the marks are
+    when it brings them to the pages.
     """
     spark = pages.sparkSession
     where = fresh_folder(checkpoint_dir(spark), "pages")
-    parsed(pages, id_col).write.option("compression", "zstd").parquet(f"{where}/blocks")
+    parsed(pages, id_col).withColumn("copy", F.xxhash64("blocks")).write.option("compression", "zstd").parquet(f"{where}/blocks")
     blocks = spark.read.parquet(f"{where}/blocks")
-    # Declared texts need no tree.
-    dull = repeated_texts(blocks).where(importance(F.lit(PLAIN), F.col("variety")) < LEAST_IMPORTANCE)
-    entry = F.struct(F.xxhash64("place", "trait"), "variety")
-    dull.groupBy("site").agg(F.map_from_entries(F.collect_list(entry)).alias("dull")).write.parquet(f"{where}/dull")
-    placed = blocks.join(spark.read.parquet(f"{where}/dull"), "site", "left")
-    variety = lambda b: F.coalesce(F.try_element_at("dull", F.xxhash64(b["place"], b["trait"])), F.lit(1.0))
-    kept = F.filter("blocks", lambda b: importance(b["part"], variety(b)) >= LEAST_IMPORTANCE)
+    dull_places(blocks).write.parquet(f"{where}/dull")
+    placed = blocks.join(spark.read.parquet(f"{where}/dull"), ["site", "copy"], "left")
+    is_dull = lambda b: F.coalesce(F.array_contains("dull", mark(b["place"], b["trait"])), F.lit(False))
+    # A declared article outweighs any tree, and declared furniture is outweighed by none.
+    kept = F.filter("blocks", lambda b: (b["part"] > PLAIN) | ((b["part"] == PLAIN) & ~is_dull(b)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return placed.select(F.col("id").alias(id_col), "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
