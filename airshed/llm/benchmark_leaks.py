@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from . import words as W
+from .worker_memory import giving_back
 
 #: Characters of a passage, and between the starts of two.  Wherever an excerpt begins, a passage begins within half a step,
 #: so most of the edit budget is left for real edits.
@@ -256,7 +257,7 @@ def leaks(
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(c, pa.int64()) for c in zip(*rows)], [id_col, item_col, "start", "end", "edits"])
 
-        found = found.unionByName(texts.mapInArrow(run, schema).checkpoint())
+        found = found.unionByName(texts.mapInArrow(giving_back(run), schema).checkpoint())
         shared.destroy()
     return found
 

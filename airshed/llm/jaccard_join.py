@@ -38,6 +38,7 @@ from ..operators.common import bounded_broadcast
 from ..operators.components import components
 from ..session import checkpoint_dir
 from . import words as W
+from .worker_memory import giving_back
 
 SHINGLE_WORDS = 5
 #: Shingles of all sets that one task looks through at a time.
@@ -298,7 +299,7 @@ def links(docs: DataFrame, members: DataFrame) -> DataFrame:
         """The sets with these keys.  If they are ``few`` beside all, their ids go to the texts, not the texts to them."""
         wanted = members.join(keys.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
         ids = wanted.select("doc_id").distinct()
-        return texts.join(bounded_broadcast(ids) if few else ids, "doc_id", "left_semi").select("text").mapInArrow(kind, columns)
+        return texts.join(bounded_broadcast(ids) if few else ids, "doc_id", "left_semi").select("text").mapInArrow(giving_back(kind), columns)
 
     small = tiles.where(F.col("n_sets") <= SETS_PER_CELL).select(F.col("leader").alias("tile"), "key")
     large = tiles.where(F.col("n_sets") > SETS_PER_CELL).select("leader", "key")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .quality import fit_votes
+from .worker_memory import giving_back
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -208,7 +209,7 @@ def train(docs: DataFrame, text_col: str = "text") -> SpanModel:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], Judged._fields)
 
     schema = "form long, gazetteer long, context long, kind string, size long, spaced boolean, whole boolean"
-    seen = docs.select(F.col(text_col).alias("text")).mapInArrow(run, schema).groupBy(*Judged._fields).count().collect()
+    seen = docs.select(F.col(text_col).alias("text")).mapInArrow(giving_back(run), schema).groupBy(*Judged._fields).count().collect()
     return SpanModel(sorted((Judged(*row[:-1]), row[-1]) for row in seen))
 
 
@@ -250,4 +251,4 @@ def masked(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFra
                 texts.append(mask(text, spans) if spans else text)
             yield batch.set_column(place, batch.schema.names[place], pa.array(texts, pa.string()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(giving_back(run), docs.schema)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .pieces import SPACE, Remembering, Vocabulary, stretches
+from .worker_memory import giving_back
 
 
 class Neighbours(Remembering):
@@ -144,7 +145,7 @@ def encoded(
 
     sql = {pa.int64(): "long", pa.string(): "string", pa.list_(pa.int32()): "array<int>"}
     schema = ", ".join([f"{id_col} long", *[f"{name} {sql[kind]}" for name, (kind, _) in columns.items()]])
-    return docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text")).mapInArrow(run, schema)
+    return docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text")).mapInArrow(giving_back(run), schema)
 
 
 def token_ids(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

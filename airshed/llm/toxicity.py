@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from . import words as W
 from .text_cnn import BUCKETS, Features, TextCnn, joined
+from .worker_memory import giving_back
 
 #: Labelled documents that training reads at most: toxic, clean, and bytes of each.
 MOST_TOXIC, MOST_CLEAN, MOST_BYTES = 2_000, 4_000, 1 << 16
@@ -123,7 +124,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.concatenate(found) if found else [], pa.float64())], [id_col, "score"])
 
-    scored = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text")).mapInArrow(run, f"{id_col} long, score double")
+    scored = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text")).mapInArrow(giving_back(run), f"{id_col} long, score double")
     return scored.select(id_col, held_out(id_col).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -137,4 +138,4 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
             found = [shared.value.scores(chunk) for chunk in W.chunks(batch.column(place))]
             yield batch.filter(pa.array(np.concatenate(found) < 0.5)) if found else batch
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(giving_back(run), docs.schema)
