@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from airshed.llm import toxicity
 
@@ -27,6 +28,21 @@ def test_held_out_documents_are_told_apart(spark):
     assert all((r["score"] >= 0.5) == r["predicted"] for r in rows)
 
 
+def test_long_texts_teach_as_well(spark):
+    docs, labels, toxic = labelled(spark)
+    long = docs.withColumn("text", F.concat("text", F.repeat(F.lit("."), 66_000)))
+    rows = toxicity.score(docs, toxicity.train(long, labels)).where("held_out").collect()
+    assert np.mean([r["predicted"] == toxic[r["doc_id"]] for r in rows]) > 0.9
+
+
+def test_blocks_learn_together(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK_TEXTS", 400)
+    monkeypatch.setattr(toxicity, "PASSES", 10)
+    docs, labels, toxic = labelled(spark, 1_000)
+    rows = toxicity.score(docs, toxicity.train(docs, labels)).where("held_out").collect()
+    assert np.mean([r["predicted"] == toxic[r["doc_id"]] for r in rows]) > 0.9
+
+
 def test_odd_texts_and_stage(spark):
     docs, labels, _ = labelled(spark, 200)
     model, odd = toxicity.train(docs, labels), documents(spark, ODD)
