@@ -44,8 +44,16 @@ def known_before(rows: DataFrame, learn_before: dt.date = LEARN_BEFORE) -> DataF
     mean = learned.agg(F.avg("level")).first()[0] or 0.0
     # One area has at most one row per day, so its window is bounded by the span of years.
     by_day = Window.partitionBy("cbsa_code").orderBy("day")
-    spans = {f"mean_{n}": F.avg("level").over(by_day.rangeBetween(-n, -1)) for n in SPANS}
-    seen = measured.select("*", F.lag("level").over(by_day).alias("last"), *[c.alias(k) for k, c in spans.items()])
+    # Sums up to a day grow row by row, while a sliding span would be summed anew for every row.
+    # Levels are whole numbers, so the difference of two sums is exact.
+    sums = {n: by_day.rangeBetween(Window.unboundedPreceding, -n) for n in (1, *[n + 1 for n in SPANS])}
+    summed = measured.select(
+        "*", F.lag("level").over(by_day).alias("last"),
+        *[F.coalesce(F.sum("level").over(w), F.lit(0.0)).alias(f"sum_{n}") for n, w in sums.items()],
+        *[F.count("level").over(w).alias(f"count_{n}") for n, w in sums.items()])
+    rows_in = {n: F.col("count_1") - F.col(f"count_{n + 1}") for n in SPANS}
+    seen = summed.select(*measured.columns, "last", *[
+        F.when(held > 0, (F.col("sum_1") - F.col(f"sum_{n + 1}")) / held).alias(f"mean_{n}") for n, held in rows_in.items()])
     seen = seen.join(usual, ["cbsa_code", "month"], "left").join(everywhere, "day", "left")
     longer = [f"mean_{n}" for n in SPANS]
     return seen.select(

@@ -102,6 +102,21 @@ def test_forecasts_know_no_later_day(spark):
     assert any(after[key] != value for key, value in before.items() if key[1] > changed_from)
 
 
+def test_spans_are_means_of_earlier_days_summed_once(spark):
+    rng = random.Random(9)
+    level = {k: rng.randrange(200) for k in range(60) if k % 7 and not 20 < k < 30}
+    known = forecast.known_before(spark.createDataFrame([(1, DAY + dt.timedelta(k), v) for k, v in level.items()], ROWS))
+    for r in known.collect():
+        day = (r["date"] - DAY).days
+        for n in forecast.SPANS:
+            span = [v for k, v in level.items() if day - n <= k < day]
+            if span:
+                assert r[f"mean_{n}"] == sum(span) / len(span)
+    # A frame that ends on both sides is summed anew for every row.
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert "RangeFrame, unboundedpreceding" in plan and "RangeFrame, -" not in plan
+
+
 def test_forecasts_without_anything_learned(spark):
     rows = spark.createDataFrame([(1, dt.date(2025, 5, 1), 60), (1, dt.date(2025, 5, 2), 70)], ROWS)
     assert all(math.isfinite(r["predicted"]) for r in forecast.next_day_forecast(rows).collect())
