@@ -340,6 +340,20 @@ def test_city_profile_takes_first_non_null_per_column(spark):
     assert prof["population"] == 500.0
 
 
+def test_numbered_rows_come_in_order(spark):
+    rows = [(c, d, 1, None) for c in (*range(-5, 40), None) for d in (D(2001, 5, 1), D(1999, 1, 1), None)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table = numbered(spark, rows)
+        assert table.select(F.spark_partition_id()).distinct().count() > 1
+        found = [(r["row_id"], r["cbsa_code"], r["date"]) for r in table.collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    last = lambda v, end: end if v is None else v
+    keys = sorted(((c, d) for c, d, *_ in rows), key=lambda k: (last(k[0], 99), last(k[1], D(9999, 1, 1))))
+    assert found == [(k, *key) for k, key in enumerate(keys)]
+
+
 def test_csv_snapshot_round_trip(spark):
     # Made-up text with commas, quotes, accents and edge spaces.
     rows = [
