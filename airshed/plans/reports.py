@@ -110,10 +110,11 @@ def full_run(spark: SparkSession, folder: str, out: str, settings: Settings = DE
     live = materialise(p.live, out, "live_observations")
     rows.append(("live_observations", os.path.join(out, "live_observations"), live.count()))
     refreshed = materialise(ref.upsert(p.spliced, live), out, "refreshed_rows")
-    final = materialise(ref.number_by_key(refreshed), out, "final_table")
+    numbered = ref.number_by_key(refreshed)
+    final = materialise(numbered, out, "final_table")
     rows.append(("final_table", os.path.join(out, "final_table"), final.count()))
     if csv_snapshots:
-        csv_files.write_snapshot(final, os.path.join(out, "final_snapshot_csv"))
+        csv_files.write_snapshot(numbered, os.path.join(out, "final_snapshot_csv"), in_order=True)
     rows.append(_write(ref.load_summary(p.spliced, final, live), out, "load_summary"))
     rows += write_analysis(final, os.path.join(out, "analysis"), settings)
     return _manifest(spark, rows)
@@ -134,5 +135,5 @@ def chart_tables(spark: SparkSession, folder: str, out: str, settings: Settings
 def snapshot_roundtrip(spark: SparkSession, folder: str, out: str, settings: Settings = DEFAULT) -> DataFrame:
     """Write the final table as a headed CSV snapshot and read it back."""
     path = os.path.join(out, "final_snapshot_csv")
-    csv_files.write_snapshot(Pipeline(spark, folder, settings).final, path)
+    csv_files.write_snapshot(Pipeline(spark, folder, settings).final, path, in_order=True)
     return csv_files.read_snapshot(spark, path)

@@ -364,6 +364,7 @@ def test_csv_snapshot_round_trip(spark):
     df = spark.createDataFrame(rows, S.NUMBERED_OBSERVATION)
     path = os.path.join(tempfile.mkdtemp(prefix="airshed-snap-"), "snap")
     csv_files.write_snapshot(df, path)
+    assert all(f.endswith(".csv.gz") for f in os.listdir(path) if f.startswith("part-"))
     back = csv_files.read_snapshot(spark, path)
     assert back.schema == S.NUMBERED_OBSERVATION
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
