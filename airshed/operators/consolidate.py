@@ -84,8 +84,11 @@ def spliced_rows(history_kept: DataFrame, annual_located: DataFrame) -> DataFram
     return h.unionByName(a)
 
 
+LOAD_ORDER = ("__src", "__year", "line_no")
+
+
 def load_order() -> Column:
-    return F.struct("__src", "__year", "line_no")
+    return F.struct(*LOAD_ORDER)
 
 
 def base_table(spliced: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..schema import OBSERVATION_COLUMNS
 from .common import bounded_broadcast, keep_last, number_rows
-from .consolidate import load_order
+from .consolidate import LOAD_ORDER, load_order
 
 # Load rank of live rows: above every base row.
 LIVE_RANK = 2
@@ -25,17 +25,13 @@ def upsert(spliced: DataFrame, live: DataFrame) -> DataFrame:
     """One row per key: the live row if any, else the last-loaded base row.
 
     ``spliced`` carries the load-order columns of ``consolidate.spliced_rows``.
-    The union is collapsed by one aggregation, so repeated keys are reduced on
-    the map side before the shuffle.  ``__live`` tells which rows came from
-    the live answers.
+    ``__live`` tells which rows came from the live answers.
     """
-    base = spliced.select(*OBSERVATION_COLUMNS, load_order().alias("__ord"))
+    base = spliced.select(*OBSERVATION_COLUMNS, *LOAD_ORDER)
     fresh = live.select(
-        *OBSERVATION_COLUMNS,
-        F.struct(F.lit(LIVE_RANK).alias("__src"), F.lit(0).alias("__year"), F.lit(0).cast("long").alias("line_no"))
-        .alias("__ord"))
-    both = base.unionByName(fresh).withColumn("__live", F.col("__ord.__src") == LIVE_RANK)
-    return keep_last(both, list(_KEYS), F.col("__ord"), [*_VALUES, "__live"])
+        *OBSERVATION_COLUMNS, F.lit(LIVE_RANK).alias("__src"), F.lit(0).alias("__year"), F.lit(0).cast("long").alias("line_no"))
+    last = keep_last(base.unionByName(fresh), _KEYS, [F.col(c) for c in LOAD_ORDER], [*_VALUES, "__src"])
+    return last.select(*OBSERVATION_COLUMNS, (F.col("__src") == LIVE_RANK).alias("__live"))
 
 
 def key_order() -> Column:

@@ -544,10 +544,17 @@ def _ancestors(lines, i):
 
 def test_row_picking_limits_groups_before_the_shuffle(spark, smallest):
     p = Pipeline(spark, smallest)
-    for df in (p.final_rows, an.worst_days_by_year(p.final_rows)):
+    for df, by_day in ((p.final_rows, True), (an.worst_days_by_year(p.final_rows), False)):
         lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
         partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and line.rstrip().endswith("Partial")]
         assert partial
+        # Rows of an area and day are dealt out before they are sorted, so no task sorts all that it read from a file.
+        of_day = [i for i in partial if "WindowGroupLimit [cbsa_code" in lines[i]]
+        assert of_day
+        for i in of_day:
+            assert "Exchange hashpartitioning(cbsa_code" in next(line for line in lines[i:] if "Exchange" in line or "Scan" in line)
+        partial = [i for i in partial if i not in of_day]
+        assert bool(partial) != by_day
         for i in partial:
             # The map-side limit sits below a hash shuffle, which sits below the final limit.
             above = _ancestors(lines, i)
