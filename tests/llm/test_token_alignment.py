@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -81,6 +83,16 @@ def test_overlaps_are_counted():
     assert [list(x) for x in T.common_ends([], [1])] == [[], []]
 
 
+def test_links_are_unpacked_in_bounded_slices(monkeypatch):
+    monkeypatch.setattr(T, "LINKS_IN_HAND", 10)
+    kind, sizes = np.dtype("uint16"), [0, 4, 6, 0, 25, 3, 3, 5]
+    links = [np.arange(2 * n, dtype=kind).tobytes() for n in sizes]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(sizes))), pa.array(links, pa.binary())], ["row", "links"])
+    slices = [part.column("row").to_pylist() for part in T._in_hand([batch, batch.slice(0, 0)], kind)]
+    assert sum(slices, []) == list(range(len(sizes)))
+    assert all(len(rows) == 1 or sum(sizes[r] for r in rows) <= 10 for rows in slices)
+
+
 def test_empty_table(spark):
     none = documents(spark, ["a"]).limit(0)
     assert T.alignment(none, jobs.byte_level_model(), jobs.piece_model()).collect() == []
