@@ -7,7 +7,7 @@ and the extract rows, which carry no location, look them up by area code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import AREA_ATTRIBUTES, MEASUREMENTS, OBSERVATION_COLUMNS
@@ -110,15 +110,19 @@ def base_unique_keys(base: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(base: DataFrame) -> DataFrame:
-    """Keys held by two or more base rows, the row kept and how many AQI values differ."""
+    """Keys held by two or more base rows, the row kept and how many AQI values differ.
+
+    Most keys have one row.  These are sorted out first, as counting all keys
+    by hash would fill a task's memory with them.
+    """
+    of_key = F.count(F.lit(1)).over(Window.partitionBy("cbsa_code", "date"))
     return (
-        base.groupBy("cbsa_code", "date")
+        base.select("cbsa_code", "date", "row_id", "aqi", of_key.alias("held")).where("held >= 2").groupBy("cbsa_code", "date")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.max("row_id").alias("kept_row_id"),
             F.count_distinct("aqi").alias("n_aqi"),
         )
-        .where(F.col("n_rows") >= 2)
     )
 
 

@@ -544,17 +544,15 @@ def _ancestors(lines, i):
 
 def test_row_picking_limits_groups_before_the_shuffle(spark, smallest):
     p = Pipeline(spark, smallest)
-    for df, by_day in ((p.final_rows, True), (an.worst_days_by_year(p.final_rows), False)):
+    for df in (p.final_rows, an.worst_days_by_year(p.final_rows)):
         lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
-        partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and line.rstrip().endswith("Partial")]
-        assert partial
         # Rows of an area and day are dealt out before they are sorted, so no task sorts all that it read from a file.
-        of_day = [i for i in partial if "WindowGroupLimit [cbsa_code" in lines[i]]
+        of_day = [i for i, line in enumerate(lines) if "WindowGroupLimit [cbsa_code" in line]
         assert of_day
         for i in of_day:
             assert "Exchange hashpartitioning(cbsa_code" in next(line for line in lines[i:] if "Exchange" in line or "Scan" in line)
-        partial = [i for i in partial if i not in of_day]
-        assert bool(partial) != by_day
+        partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and line.rstrip().endswith("Partial")]
+        assert bool(partial) == (df is not p.final_rows)
         for i in partial:
             # The map-side limit sits below a hash shuffle, which sits below the final limit.
             above = _ancestors(lines, i)
@@ -659,3 +657,12 @@ def test_a_side_is_broadcast_by_rows_and_bytes(spark, limits, small):
     side = spark.createDataFrame([(1, "x" * 1_000), (2, "é" * 1_000), (3, None)], "k int, t string")
     plan = spark.range(9).join(bounded_broadcast(side, **limits), F.col("id") == F.col("k"))._jdf.queryExecution().optimizedPlan().toString()
     assert ("strategy=broadcast" in plan) == small
+
+
+def test_duplicates_are_counted_without_the_keys_of_single_rows(spark):
+    rows = [(1, D(2000, 1, 1), 5, None), (1, D(2000, 1, 1), 6, None), (2, D(2000, 1, 1), 7, None), (None, None, 1, None), (None, None, 1, None)]
+    found = con.duplicate_keys(obs(spark, rows).withColumn("row_id", F.monotonically_increasing_id()))
+    assert {(r["cbsa_code"], r["n_rows"], r["n_aqi"]) for r in found.collect()} == {(1, 2, 2), (None, 2, 1)}
+    lines = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    aggregates = [i for i, line in enumerate(lines) if "Aggregate" in line]
+    assert aggregates and all("Window" in "".join(lines[i:]) for i in aggregates)
