@@ -105,7 +105,7 @@ def base_table(spliced: DataFrame) -> DataFrame:
 def base_unique_keys(base: DataFrame) -> DataFrame:
     """One row per (cbsa_code, date), nulls counting as values: the largest row_id."""
     cols = ["row_id", *[c for c in OBSERVATION_COLUMNS if c not in ("cbsa_code", "date")]]
-    kept = keep_last(base, ["cbsa_code", "date"], F.col("row_id"), cols)
+    kept = keep_last(base, ["cbsa_code", "date"], F.col("row_id"), cols, near=F.trunc("date", "month"))
     return kept.select("row_id", *OBSERVATION_COLUMNS)
 
 

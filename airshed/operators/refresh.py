@@ -30,7 +30,8 @@ def upsert(spliced: DataFrame, live: DataFrame) -> DataFrame:
     base = spliced.select(*OBSERVATION_COLUMNS, *LOAD_ORDER)
     fresh = live.select(
         *OBSERVATION_COLUMNS, F.lit(LIVE_RANK).alias("__src"), F.lit(0).alias("__year"), F.lit(0).cast("long").alias("line_no"))
-    last = keep_last(base.unionByName(fresh), _KEYS, [F.col(c) for c in LOAD_ORDER], [*_VALUES, "__src"])
+    last = keep_last(base.unionByName(fresh), _KEYS, [F.col(c) for c in LOAD_ORDER], [*_VALUES, "__src"],
+                     near=F.trunc("date", "month"))
     return last.select(*OBSERVATION_COLUMNS, (F.col("__src") == LIVE_RANK).alias("__live"))
 
 
@@ -49,12 +50,13 @@ def key_order() -> Column:
 def number_by_key(rows: DataFrame) -> DataFrame:
     """row_id 0 to n-1 by cbsa_code, then date, ascending, nulls last.  The rows come in this order.
 
-    Blocks are (area, year), packed into one number: after the upsert a block
-    holds at most 366 rows, however many rows its area had before.
+    Blocks are (area, decade), packed into one number: after the upsert a block
+    holds at most 3,653 rows, however many rows its area had before, and there
+    are few enough blocks to broadcast where each begins.
     """
     bits = 24
-    year = F.coalesce(F.year("date"), F.lit((1 << bits - 1) - 1)) + (1 << bits - 1)
-    block = F.shiftleft(F.coalesce(F.col("cbsa_code").cast("long"), F.lit(1 << 31)), bits) + year
+    decade = F.coalesce(F.floor(F.year("date") / 10), F.lit((1 << bits - 1) - 1)) + (1 << bits - 1)
+    block = F.shiftleft(F.coalesce(F.col("cbsa_code").cast("long"), F.lit(1 << 31)), bits) + decade
     numbered = number_rows(rows, blocks=[block], order=["date"], null_blocks=False, in_order=True)
     return numbered.select("row_id", *OBSERVATION_COLUMNS)
 

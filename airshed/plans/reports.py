@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -110,11 +111,13 @@ def full_run(spark: SparkSession, folder: str, out: str, settings: Settings = DE
     live = materialise(p.live, out, "live_observations")
     rows.append(("live_observations", os.path.join(out, "live_observations"), live.count()))
     refreshed = materialise(ref.upsert(p.spliced, live), out, "refreshed_rows")
-    numbered = ref.number_by_key(refreshed)
+    # Kept in order on the executors' disks for both forms of the final table, so that it is numbered once.
+    numbered = ref.number_by_key(refreshed).persist(StorageLevel.DISK_ONLY)
     final = materialise(numbered, out, "final_table")
     rows.append(("final_table", os.path.join(out, "final_table"), final.count()))
     if csv_snapshots:
         csv_files.write_snapshot(numbered, os.path.join(out, "final_snapshot_csv"), in_order=True)
+    numbered.unpersist()
     rows.append(_write(ref.load_summary(p.spliced, final, live), out, "load_summary"))
     rows += write_analysis(final, os.path.join(out, "analysis"), settings)
     return _manifest(spark, rows)

@@ -354,6 +354,27 @@ def test_numbered_rows_come_in_order(spark):
     assert found == [(k, *key) for k, key in enumerate(keys)]
 
 
+def test_an_areas_month_stays_together_in_the_upsert(spark, smallest):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = Pipeline(spark, smallest).final_rows.select(
+            "cbsa_code", F.trunc("date", "month").alias("month"), F.spark_partition_id().alias("part")).distinct()
+        assert placed.select("part").distinct().count() > 1
+        assert placed.groupBy("cbsa_code", "month").count().where("count > 1").count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_numbering_keeps_one_start_per_area_and_decade(spark, monkeypatch):
+    from airshed.operators import common
+    sides = []
+    monkeypatch.setattr(common, "bounded_broadcast", lambda df, *a: sides.append(df.count()) or bounded_broadcast(df, *a))
+    days = [D(y, 3, 1) for y in range(1980, 2000)]
+    found = numbered(spark, [(c, d, 1, None) for c in (1, 2) for d in reversed(days)]).collect()
+    assert sides == [4]
+    assert [(r["cbsa_code"], r["date"]) for r in sorted(found, key=lambda r: r["row_id"])] == [(c, d) for c in (1, 2) for d in days]
+
+
 def test_csv_snapshot_round_trip(spark):
     # Made-up text with commas, quotes, accents and edge spaces.
     rows = [

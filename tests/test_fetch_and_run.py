@@ -16,7 +16,7 @@ from airshed import schema as S
 from airshed.operators import answers as ans
 from airshed.plans import jobs, reports
 from airshed.session import fresh_folder
-from airshed.sources import live_service
+from airshed.sources import csv_files, live_service
 
 # The fake transport travels to the workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -91,8 +91,10 @@ def test_http_transport_reports_only_the_failure_class(monkeypatch):
     assert transport(10, params) == (None, None, "timeout")
 
 
-def test_full_run_writes_every_output(spark, smallest):
+def test_full_run_writes_every_output(spark, smallest, monkeypatch):
     out = fresh_folder(tempfile.mkdtemp(), "run")
+    kept, write = [], csv_files.write_snapshot
+    monkeypatch.setattr(csv_files, "write_snapshot", lambda table, *a, **k: kept.append(table.storageLevel.useDisk) or write(table, *a, **k))
     manifest = {r["output"]: r for r in reports.full_run(spark, smallest, out).collect()}
     for name in ("area_dimension", "base_table", "response_rejects", "live_observations", "final_table",
                  "load_summary", "null_profile", "aqi_summary", "summary_display", "aqi_quantiles",
@@ -103,6 +105,10 @@ def test_full_run_writes_every_output(spark, smallest):
     assert manifest["base_table"]["n_rows"] == jobs.base_table(spark, smallest).count()
     assert manifest["aqi_histogram"]["n_rows"] == 100
     assert os.path.isdir(os.path.join(out, "final_snapshot_csv"))
+    assert kept == [True]  # The rows numbered for the final table serve the snapshot too.
+    final = spark.read.parquet(manifest["final_table"]["path"])
+    snapshot = csv_files.read_snapshot(spark, os.path.join(out, "final_snapshot_csv"))
+    assert snapshot.count() == final.count() and snapshot.exceptAll(final).count() == 0
     summary = spark.read.parquet(manifest["load_summary"]["path"]).first()
     assert summary["final_rows"] == manifest["final_table"]["n_rows"]
     assert summary["latest_date"] <= dt.date(2025, 12, 11)
