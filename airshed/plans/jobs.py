@@ -180,7 +180,7 @@ def scoped_refresh(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline(spark, folder)
     listed = ans.require_known_scope(p.refresh_scope, p.areas)
     live = p.live.join(bounded_broadcast(listed), "cbsa_code", "left_semi")
-    rows = reports.materialise(ref.upsert(p.spliced, live), _output_folder(spark, folder, "scoped"), "refreshed")
+    rows = reports.materialise(ref.upsert_in_order(p.spliced, live), _output_folder(spark, folder, "scoped"), "refreshed")
     return publishing.publish_refreshed(p, publishing.stable_name(spark, folder) + "-scoped", rows)
 
 

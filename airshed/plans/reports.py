@@ -138,5 +138,6 @@ def chart_tables(spark: SparkSession, folder: str, out: str, settings: Settings
 def snapshot_roundtrip(spark: SparkSession, folder: str, out: str, settings: Settings = DEFAULT) -> DataFrame:
     """Write the final table as a headed CSV snapshot and read it back."""
     path = os.path.join(out, "final_snapshot_csv")
-    csv_files.write_snapshot(Pipeline(spark, folder, settings).final, path, in_order=True)
+    # Reading a stored copy mixes its parts, and the snapshot's files are to be in order.
+    csv_files.write_snapshot(ref.number_by_key(Pipeline(spark, folder, settings).stored_rows), path, in_order=True)
     return csv_files.read_snapshot(spark, path)

@@ -354,6 +354,27 @@ def test_numbered_rows_come_in_order(spark):
     assert found == [(k, *key) for k, key in enumerate(keys)]
 
 
+def test_refreshed_rows_are_numbered_where_they_are_stored(spark, tmp_path):
+    days = (D(2001, 5, 1), D(1999, 1, 1), D(2001, 5, 2), None)
+    rows = [(k, c, d, k, *[None] * 11) for k, (c, d) in enumerate([(c, d) for c in (*range(-5, 40), None) for d in days] * 2)]
+    no_extracts = spark.createDataFrame([], con.annual_with_location(
+        spark.createDataFrame([], S.ANNUAL), spark.createDataFrame([], S.AREA)).schema)
+    spliced = con.spliced_rows(spark.createDataFrame(rows, S.HISTORY), no_extracts)
+    live = obs(spark, [(7, days[0], 999, None), (41, days[0], 998, None)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ref.upsert_in_order(spliced, live).write.parquet(str(tmp_path / "rows"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    assert stored.select(F.shiftright("__place", 33)).distinct().count() > 1
+    table = ref.number_stored(stored)
+    # Only the rows per stored part are dealt out, to be added up; the table's own rows stay where they are.
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+    columns = ["row_id", "cbsa_code", "date", "aqi"]
+    assert sorted(table.select(columns).collect()) == sorted(ref.number_by_key(ref.upsert(spliced, live)).select(columns).collect())
+
+
 def test_an_areas_month_stays_together_in_the_upsert(spark, smallest):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
